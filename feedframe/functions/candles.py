@@ -15,7 +15,7 @@ once into a typed struct. Both stay inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Granularity codes a document may carry, in the order the feed defines them.
@@ -49,6 +49,8 @@ CANDLE_TYPE = (
     f"bid:{PRICE_TYPE},ask:{PRICE_TYPE},mid:{PRICE_TYPE}>"
 )
 DOC_TYPE = f"struct<instrument:string,granularity:string,candles:array<{CANDLE_TYPE}>>"
+RAW_PRICE_TYPE = PRICE_TYPE
+RAW_DOC_TYPE = DOC_TYPE
 
 
 def parse_document(value: Column) -> Column:
@@ -85,67 +87,29 @@ def _unknown_keys(m: Column, allowed: list[str]) -> Column:
     return F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(k) for k in allowed]))) > 0
 
 
-def _text_field_code(v: Column) -> Column:
-    """A text field: missing is fine, null is a null field, containers are malformed."""
-    return (
-        F.when(v.isNull(), _OK)
-        .when(F.is_variant_null(v), _NULL)
-        .when(_as_object(v).isNotNull() | _as_array(v).isNotNull(), _MALFORMED)
-        .otherwise(_OK)
-    )
+def _kind(v: Column) -> Column:
+    """JSON type of a looked-up value: 'MISSING', 'VOID' (null), 'STRING', 'BIGINT', ..."""
+    return F.when(v.isNull(), F.lit("MISSING")).otherwise(_leaf_type(v))
 
 
-def _volume_code(v: Column) -> Column:
-    t = _leaf_type(v)
-    as_int = F.try_variant_get(v, "$", "int")
-    digits = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(v.isNull(), _OK)
-        .when(F.is_variant_null(v), _NULL)
-        .when((t == "BIGINT") & as_int.isNotNull(), _OK)
-        .when((t == "STRING") & digits.rlike("^[0-9]+$") & as_int.isNotNull(), _OK)
-        .otherwise(_MALFORMED)
-    )
-
-
-def _complete_code(v: Column) -> Column:
+def _text_code(kind: Column) -> Column:
+    """A text field: missing is fine, null is a null field, containers are malformed."""
     return (
-        F.when(v.isNull(), _OK)
-        .when(F.is_variant_null(v), _NULL)
-        .when(_leaf_type(v) == "BOOLEAN", _OK)
-        .otherwise(_MALFORMED)
+        F.when(kind == "VOID", _NULL)
+        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), _MALFORMED)
+        .otherwise(_OK)
     )
 
 
-def _price_code(v: Column) -> Column:
-    t = _leaf_type(v)
+def _price_code(kind: Column) -> Column:
     return (
-        F.when(v.isNull(), _OK)
-        .when(F.is_variant_null(v), _NULL)
-        .when((t == "STRING") | _is_scalar_number(t), _OK)
+        F.when(kind == "MISSING", _OK)
+        .when(kind == "VOID", _NULL)
+        .when((kind == "STRING") | _is_scalar_number(kind), _OK)
         .otherwise(_MALFORMED)
     )
 
 
-def _side_code(v: Column) -> Column:
-    m = _as_object(v)
-    prices = [_price_code(_get(m, k)) for k in PRICE_KEYS]
-    return (
-        F.when(v.isNull() | F.is_variant_null(v), _OK)
-        .when(m.isNull(), _MALFORMED)
-        .otherwise(F.least(F.when(_unknown_keys(m, PRICE_KEYS), _UNKNOWN).otherwise(_OK), *prices))
-    )
-
-
-def _side_texts(v: Column) -> Column:
-    """A side as a struct of four texts: null side stays null, missing price is ''."""
-    m = F.try_variant_get(v, "$", "map<string,string>")
-    return F.when(
-        m.isNotNull(),
-        F.struct(*[F.coalesce(_get(m, k), F.lit("")).alias(k) for k in PRICE_KEYS]),
-    )
-
-
 def side_present(side: Column) -> Column:
     """A side counts when it is not null and at least one price is non-empty."""
     return side.isNotNull() & F.greatest(
@@ -175,66 +139,191 @@ def price_is_number(text: Column) -> Column:
     return F.coalesce(text != F.lit(""), F.lit(False)) & text.try_cast("double").isNotNull()
 
 
-def _candle_code(c: Column) -> Column:
-    m = _as_object(c)
-    side_vars = {s: _get(m, s) for s in SIDES_IN_PREFERENCE}
-    texts = {s: _side_texts(side_vars[s]) for s in SIDES_IN_PREFERENCE}
+# Validation runs in stages. Each stage materialises an array of structs, so
+# every VARIANT cast or lookup is evaluated once per candle: expressions
+# inside a lambda are not shared, and a chain of conditions would otherwise
+# repeat the same cast in every branch.
+
+
+def _stage_objects(c: Column) -> Column:
+    return F.struct(F.is_variant_null(c).alias("is_null"), _as_object(c).alias("m"))
+
+
+def _stage_fields(x: Column) -> Column:
+    m = x["m"]
+    return F.struct(
+        x["is_null"].alias("is_null"),
+        m.isNotNull().alias("is_object"),
+        _unknown_keys(m, CANDLE_KEYS).alias("unknown"),
+        *[_get(m, k).alias(k) for k in ("time", "volume", "complete", "ask", "bid", "mid")],
+    )
+
+
+def _stage_kinds(x: Column) -> Column:
+    return F.struct(
+        x["is_null"].alias("is_null"),
+        x["is_object"].alias("is_object"),
+        x["unknown"].alias("unknown"),
+        _kind(x["time"]).alias("time_kind"),
+        _kind(x["volume"]).alias("volume_kind"),
+        F.try_variant_get(x["volume"], "$", "int").alias("volume_int"),
+        F.try_variant_get(x["volume"], "$", "string").alias("volume_text"),
+        _kind(x["complete"]).alias("complete_kind"),
+        *[
+            F.struct(
+                (x[s].isNull() | F.is_variant_null(x[s])).alias("absent"),
+                _as_object(x[s]).alias("m"),
+            ).alias(s)
+            for s in SIDES_IN_PREFERENCE
+        ],
+    )
+
+
+def _side_detail(side: Column) -> Column:
+    m = side["m"]
+    return F.struct(
+        side["absent"].alias("absent"),
+        m.isNotNull().alias("is_object"),
+        _unknown_keys(m, PRICE_KEYS).alias("unknown"),
+        F.array(*[_kind(_get(m, k)) for k in PRICE_KEYS]).alias("kinds"),
+        F.when(
+            m.isNotNull(),
+            F.struct(*[F.coalesce(F.try_variant_get(_get(m, k), "$", "string"), F.lit("")).alias(k) for k in PRICE_KEYS]),
+        ).alias("texts"),
+    )
+
+
+def _stage_sides(x: Column) -> Column:
+    return F.struct(
+        *[x[k].alias(k) for k in ("is_null", "is_object", "unknown", "time_kind", "volume_kind",
+                                  "volume_int", "volume_text", "complete_kind")],
+        *[_side_detail(x[s]).alias(s) for s in SIDES_IN_PREFERENCE],
+    )
+
+
+def _side_code(side: Column) -> Column:
+    prices = F.array_min(F.transform(side["kinds"], _price_code))
+    return (
+        F.when(side["absent"], _OK)
+        .when(~side["is_object"], _MALFORMED)
+        .otherwise(F.least(F.when(side["unknown"], _UNKNOWN).otherwise(_OK), prices))
+    )
+
+
+def _candle_code(x: Column) -> Column:
+    vk = x["volume_kind"]
+    volume = (
+        F.when(vk == "MISSING", _OK)
+        .when(vk == "VOID", _NULL)
+        .when((vk == "BIGINT") & x["volume_int"].isNotNull(), _OK)
+        .when((vk == "STRING") & x["volume_text"].rlike("^[0-9]+$") & x["volume_int"].isNotNull(), _OK)
+        .otherwise(_MALFORMED)
+    )
+    ck = x["complete_kind"]
+    complete = F.when(ck == "MISSING", _OK).when(ck == "VOID", _NULL).when(ck == "BOOLEAN", _OK).otherwise(_MALFORMED)
+    texts = {s: F.when(x[s]["is_object"], x[s]["texts"]) for s in SIDES_IN_PREFERENCE}
     chosen = chosen_side(texts["ask"], texts["bid"], texts["mid"])
-    price_ok = F.when(chosen.isNull(), True).otherwise(
+    price_ok = F.when(chosen.isNull(), F.lit(True)).otherwise(
         F.least(*[price_is_number(chosen[k]) for k in PRICE_KEYS])
     )
     return (
-        F.when(_is_json_null(c), _NULL)
-        .when(m.isNull(), _MALFORMED)
+        F.when(x["is_null"], _NULL)
+        .when(~x["is_object"], _MALFORMED)
         .otherwise(
             F.least(
-                F.when(_unknown_keys(m, CANDLE_KEYS), _UNKNOWN).otherwise(_OK),
-                _text_field_code(_get(m, "time")),
-                _volume_code(_get(m, "volume")),
-                _complete_code(_get(m, "complete")),
-                *[_side_code(side_vars[s]) for s in SIDES_IN_PREFERENCE],
+                F.when(x["unknown"], _UNKNOWN).otherwise(_OK),
+                _text_code(x["time_kind"]),
+                volume,
+                complete,
+                *[_side_code(x[s]) for s in SIDES_IN_PREFERENCE],
                 F.when(price_ok, _OK).otherwise(_PRICE),
             )
         )
     )
 
 
-def error_code(doc: Column) -> Column:
-    """Precedence code of the first error kind found anywhere in the document."""
+# Shape of a document that can only fail on its granularity or a price: the
+# merged VARIANT schema of the whole line lists just known keys with the right
+# JSON types and no nulls. Keys appear sorted, one schema per level.
+_SIDE_SHAPE = r"OBJECT<(?:[chlo]: STRING(?:, [chlo]: STRING)*)?>"
+_CANDLE_FIELD = rf"(?:(?:ask|bid|mid): {_SIDE_SHAPE}|complete: BOOLEAN|time: STRING|volume: BIGINT)"
+_CANDLE_SHAPE = rf"OBJECT<(?:{_CANDLE_FIELD}(?:, {_CANDLE_FIELD})*)?>"
+_DOC_FIELD = rf"(?:candles: ARRAY<(?:{_CANDLE_SHAPE}|VOID)>|granularity: STRING|instrument: STRING)"
+CLEAN_SHAPE = rf"^OBJECT<(?:{_DOC_FIELD}(?:, {_DOC_FIELD})*)?>$"
+
+
+def _detailed_code(doc: Column) -> Column:
+    """Precedence code found by walking the document key by key."""
     top = _as_object(doc)
     candles = _get(top, "candles")
-    items = _as_array(candles)
     gran = _get(top, "granularity")
+    staged = F.transform(F.transform(F.transform(F.transform(
+        _as_array(candles), _stage_objects), _stage_fields), _stage_kinds), _stage_sides)
+    gran_kind = _kind(gran)
     gran_text = F.try_variant_get(gran, "$", "string")
-    candle_codes = F.coalesce(F.array_min(F.transform(items, _candle_code)), F.lit(_OK))
     candles_code = (
         F.when(candles.isNull(), _OK)
         .when(F.is_variant_null(candles), _NULL)
-        .when(items.isNull(), _MALFORMED)
-        .otherwise(candle_codes)
+        .when(_as_array(candles).isNull(), _MALFORMED)
+        .otherwise(F.coalesce(F.array_min(F.transform(staged, _candle_code)), F.lit(_OK)))
     )
     gran_code = F.when(
-        gran.isNotNull() & ~F.is_variant_null(gran) & ~gran_text.isin(GRANULARITIES), _GRANULARITY
+        (gran_kind != "MISSING") & (gran_kind != "VOID") & ~F.coalesce(gran_text.isin(GRANULARITIES), F.lit(False)),
+        _GRANULARITY,
     ).otherwise(_OK)
     return F.when(top.isNull(), _MALFORMED).otherwise(
         F.least(
             F.when(_unknown_keys(top, DOC_KEYS), _UNKNOWN).otherwise(_OK),
-            _text_field_code(_get(top, "instrument")),
-            _text_field_code(gran),
+            _text_code(_kind(_get(top, "instrument"))),
+            _text_code(gran_kind),
             candles_code,
             gran_code,
         )
     )
 
 
+def _clean_code(typed: Column) -> Column:
+    """Code for a clean-shaped document: only granularity and prices can fail."""
+    gran = typed["granularity"]
+    gran_ok = gran.isNull() | gran.isin(GRANULARITIES)
+
+    def bad_price(c: Column) -> Column:
+        sides = {s: F.when(c[s].isNotNull(), F.struct(*[F.coalesce(c[s][k], F.lit("")).alias(k) for k in PRICE_KEYS]))
+                 for s in SIDES_IN_PREFERENCE}
+        chosen = chosen_side(sides["ask"], sides["bid"], sides["mid"])
+        return F.when(chosen.isNull(), F.lit(False)).otherwise(
+            ~F.least(*[price_is_number(chosen[k]) for k in PRICE_KEYS])
+        )
+
+    prices_ok = ~F.coalesce(F.exists(typed["candles"], bad_price), F.lit(False))
+    return F.when(~gran_ok, _GRANULARITY).when(~prices_ok, _PRICE).otherwise(_OK)
+
+
+def with_error_code(df: DataFrame, doc: str = "_doc", name: str = "_error_code") -> DataFrame:
+    """Add the precedence code of the first error kind found anywhere in ``doc``.
+
+    Most lines take the fast path: one schema pass over the whole document and
+    one check over its typed candles. Only lines whose shape is unusual are
+    walked key by key.
+    """
+    d = F.col(doc)
+    staged = df.withColumn("_shape", F.schema_of_variant(d)).withColumn(
+        "_raw", F.try_variant_get(d, "$", RAW_DOC_TYPE)
+    )
+    clean = F.coalesce(F.col("_shape").rlike(CLEAN_SHAPE), F.lit(False))
+    code = F.when(d.isNull(), _MALFORMED).when(clean, _clean_code(F.col("_raw"))).otherwise(_detailed_code(d))
+    return staged.withColumn(name, code).drop("_shape", "_raw")
+
+
 def error_name(code: Column) -> Column:
     """Error kind for a precedence code, null for a valid document."""
     return F.when(code < _OK, F.element_at(F.array(*[F.lit(e) for e in ERRORS]), code))
 
 
-def candle_error(value: Column) -> Column:
-    """The reason a candle line is rejected, or null when it is valid."""
-    return error_name(error_code(parse_document(value)))
+def with_candle_error(df: DataFrame, value: str = "value", name: str = "error") -> DataFrame:
+    """Add ``_doc`` (the parsed line) and the line's rejection reason (null if valid)."""
+    parsed = df.withColumn("_doc", parse_document(F.col(value)))
+    return with_error_code(parsed).withColumn(name, error_name(F.col("_error_code"))).drop("_error_code")
 
 
 def typed_document(doc: Column) -> Column:
@@ -243,24 +332,25 @@ def typed_document(doc: Column) -> Column:
     Missing keys take defaults: instrument '', granularity 'S5', candles empty;
     per candle time '', volume 0, complete false. A side is null when missing
     or null; a missing price inside a side is ''. A price written as a JSON
-    number becomes its text.
+    number becomes its text, a volume written as digits its integer.
     """
-    top = _as_object(doc)
-    items = F.coalesce(_as_array(_get(top, "candles")), F.array().cast("array<variant>"))
+    d = F.try_variant_get(doc, "$", DOC_TYPE)
+
+    def side(p: Column) -> Column:
+        return F.when(p.isNotNull(), F.struct(*[F.coalesce(p[k], F.lit("")).alias(k) for k in PRICE_KEYS]))
 
     def candle(c: Column) -> Column:
-        m = _as_object(c)
         return F.struct(
-            F.coalesce(F.try_variant_get(_get(m, "time"), "$", "string"), F.lit("")).alias("time"),
-            F.coalesce(F.try_variant_get(_get(m, "volume"), "$", "int"), F.lit(0)).alias("volume"),
-            F.coalesce(F.try_variant_get(_get(m, "complete"), "$", "boolean"), F.lit(False)).alias("complete"),
-            *[_side_texts(_get(m, s)).alias(s) for s in ("bid", "ask", "mid")],
+            F.coalesce(c["time"], F.lit("")).alias("time"),
+            F.coalesce(c["volume"], F.lit(0)).alias("volume"),
+            F.coalesce(c["complete"], F.lit(False)).alias("complete"),
+            *[side(c[s]).alias(s) for s in ("bid", "ask", "mid")],
         )
 
     return F.struct(
-        F.coalesce(F.try_variant_get(_get(top, "instrument"), "$", "string"), F.lit("")).alias("instrument"),
-        F.coalesce(F.try_variant_get(_get(top, "granularity"), "$", "string"), F.lit("S5")).alias("granularity"),
-        F.transform(items, candle).alias("candles"),
+        F.coalesce(d["instrument"], F.lit("")).alias("instrument"),
+        F.coalesce(d["granularity"], F.lit("S5")).alias("granularity"),
+        F.transform(F.coalesce(d["candles"], F.array().cast(f"array<{CANDLE_TYPE}>")), candle).alias("candles"),
     )
 
 
