@@ -470,3 +470,32 @@ def candle_window_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = with_arrival(candle_docs(spark, tables_dir, "doc_id", "file_id"), landed_files(spark, tables_dir))
     w = F.window("modified_at", WINDOW_SIZE)
     return docs.select("doc_id", w.start.alias("window_start"), w.end.alias("window_end"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the arrival reports, over the feed tables registered as
+# views (times in UTC); tests compare each query with its statement.
+
+_MODIFIED_US = "epoch_us(modified_at)"
+
+LANDED_FILES_STALE_SQL = f"""
+SELECT file_id, file_name, make_timestamp({_MODIFIED_US}) AS modified_at,
+       ((newest - {_MODIFIED_US}) // 1000000)::BIGINT AS behind_seconds
+FROM landed_files, (SELECT max({_MODIFIED_US}) AS newest FROM landed_files)
+WHERE {_MODIFIED_US} < newest - 604800000000
+"""
+
+LANDED_FILES_PER_WINDOW_SQL = f"""
+SELECT make_timestamp(w * 30000000) AS window_start, make_timestamp((w + 1) * 30000000) AS window_end,
+       count(*)::BIGINT AS files, coalesce(sum(n), 0)::BIGINT AS lines, sum(size_bytes)::BIGINT AS bytes
+FROM (SELECT f.file_id, f.size_bytes, {_MODIFIED_US} // 30000000 AS w, d.n
+      FROM landed_files f LEFT JOIN (SELECT file_id, count(*) AS n FROM candle_docs GROUP BY file_id) d
+      ON f.file_id = d.file_id)
+GROUP BY w
+"""
+
+CANDLE_WINDOW_ASSIGN_SQL = f"""
+SELECT d.doc_id, make_timestamp(({_MODIFIED_US} // 30000000) * 30000000) AS window_start,
+       make_timestamp(({_MODIFIED_US} // 30000000 + 1) * 30000000) AS window_end
+FROM candle_docs d JOIN landed_files f ON d.file_id = f.file_id
+"""

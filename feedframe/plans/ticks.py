@@ -353,3 +353,128 @@ def tick_event_windows_of(lines: DataFrame, size: str = "30 seconds") -> DataFra
     return out.select(
         "exchange", "window_start", "window_end", "quotes", F.col("_sum").cast("bigint").alias("total")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the queries above return, over the feed tables
+# registered as views; tests compare each query with its statement.
+
+_FIELDS = "string_split(value, ',')"
+_PRICE_TEXT = rf"regexp_replace({_FIELDS}[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_NUMBER = r"'[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)'"
+_DECIMAL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+TICK_READING_SQL = f"""
+(SELECT line_id, file_name, line_no, value, {_FIELDS}[2] AS exchange,
+        CASE WHEN len({_FIELDS}) < 4 THEN 'too_few_fields'
+             WHEN NOT coalesce(regexp_full_match({_PRICE_TEXT}, {_NUMBER}), false) THEN 'bad_price' END AS reason,
+        TRY_CAST({_PRICE_TEXT} AS DOUBLE) AS d
+ FROM tick_lines)
+"""
+
+_TRUNCATED = """
+CASE WHEN isnan(d) THEN 0 WHEN d >= 2147483647 THEN 2147483647 WHEN d <= -2147483648 THEN -2147483648
+     ELSE trunc(d)::INTEGER END
+"""
+
+TICK_PARSE_SQL = f"SELECT line_id, exchange, ({_TRUNCATED})::INTEGER AS price FROM {TICK_READING_SQL} WHERE reason IS NULL"
+
+TICK_LINE_VALIDATION_SQL = f"SELECT line_id, file_name, line_no, reason FROM {TICK_READING_SQL} WHERE reason IS NOT NULL"
+
+EXCHANGE_TOTALS_SQL = f"SELECT exchange, sum(price)::BIGINT AS total FROM ({TICK_PARSE_SQL}) GROUP BY exchange"
+
+EXCHANGE_TOTALS_WRAP32_SQL = f"""
+SELECT exchange, (((total + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648)::INTEGER AS total
+FROM ({EXCHANGE_TOTALS_SQL})
+"""
+
+EXCHANGE_TOTAL_LINES_SQL = f"SELECT exchange || total::VARCHAR AS value FROM ({EXCHANGE_TOTALS_SQL})"
+
+TICK_BUCKET_SPLIT_SQL = f"SELECT 0 AS bucket, line_id, exchange, price FROM ({TICK_PARSE_SQL})"
+
+TICK_UNION_SELF_SQL = f"SELECT * FROM ({TICK_PARSE_SQL}) UNION ALL SELECT * FROM ({TICK_PARSE_SQL})"
+
+EXCHANGE_PRICE_LISTS_SQL = f"SELECT exchange, list_sort(list(price)) AS prices FROM ({TICK_PARSE_SQL}) GROUP BY exchange"
+
+_USABLE = f"""
+(SELECT line_id, {_FIELDS}[1] AS pair, {_FIELDS}[2] AS exchange,
+        TRY_CAST({_FIELDS}[3] AS BIGINT) AS quote_ms,
+        CASE WHEN regexp_full_match({_PRICE_TEXT}, {_DECIMAL}) THEN TRY_CAST({_PRICE_TEXT} AS DOUBLE) END AS ask,
+        CASE WHEN regexp_full_match(regexp_replace({_FIELDS}[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), {_DECIMAL})
+             THEN TRY_CAST(regexp_replace({_FIELDS}[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS DOUBLE) END AS bid
+ FROM tick_lines
+ WHERE len({_FIELDS}) >= 4 AND regexp_full_match({_FIELDS}[3], '[+-]?[0-9]+'))
+"""
+
+USABLE_QUOTES_SQL = f"""
+(SELECT * REPLACE (CASE WHEN isfinite(bid) THEN bid END AS bid) FROM {_USABLE}
+ WHERE quote_ms IS NOT NULL AND ask IS NOT NULL AND isfinite(ask))
+"""
+
+EXCHANGE_PRICE_STATS_SQL = f"""
+SELECT exchange, count(*)::BIGINT AS quotes, min(ask) AS min_ask, max(ask) AS max_ask, avg(ask) AS mean_ask
+FROM {USABLE_QUOTES_SQL} GROUP BY exchange
+"""
+
+TICK_PAIR_EXCHANGE_COUNTS_SQL = f"SELECT pair, exchange, count(*)::BIGINT AS quotes FROM {USABLE_QUOTES_SQL} GROUP BY pair, exchange"
+
+TICK_SPREAD_STATS_SQL = f"""
+SELECT exchange, count(*)::BIGINT AS quotes, avg(ask - bid) AS mean_spread,
+       count(*) FILTER (WHERE bid > ask)::BIGINT AS crossed
+FROM {USABLE_QUOTES_SQL} WHERE bid IS NOT NULL GROUP BY exchange
+"""
+
+TICK_CROSSED_QUOTES_SQL = f"SELECT line_id, exchange, ask, bid FROM {USABLE_QUOTES_SQL} WHERE bid > ask"
+
+TICK_DUPLICATE_LINES_SQL = """
+SELECT value, count(*)::BIGINT AS copies, min(line_id) AS first_line_id FROM tick_lines GROUP BY value HAVING count(*) >= 2
+"""
+
+TICK_LATEST_QUOTES_SQL = f"""
+SELECT pair, exchange, quote_ms, ask, bid, line_id FROM {USABLE_QUOTES_SQL}
+QUALIFY row_number() OVER (PARTITION BY pair, exchange ORDER BY quote_ms DESC, line_id DESC) = 1
+"""
+
+TICK_MINUTE_OHLC_SQL = f"""
+SELECT pair, exchange, minute,
+       arg_min(ask, [quote_ms, -line_id]) AS open, max(ask) AS high, min(ask) AS low,
+       arg_max(ask, [quote_ms, line_id]) AS close, count(*)::BIGINT AS quotes
+FROM (SELECT *, make_timestamp((quote_ms // 60000) * 60000000) AS minute FROM {USABLE_QUOTES_SQL} WHERE ask > 0)
+GROUP BY pair, exchange, minute
+"""
+
+TICK_LATE_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, quote_ms, prior - quote_ms AS lateness_ms
+FROM (SELECT line_id, file_name, line_no, quote_ms,
+             max(quote_ms) OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM (SELECT line_id, file_name, line_no, TRY_CAST({_FIELDS}[3] AS BIGINT) AS quote_ms FROM tick_lines
+            WHERE len({_FIELDS}) >= 3 AND regexp_full_match({_FIELDS}[3], '[+-]?[0-9]+')))
+WHERE prior > quote_ms
+"""
+
+TICK_ACTIVITY_SESSIONS_SQL = f"""
+SELECT exchange, make_timestamp(min(quote_ms) * 1000) AS session_start,
+       make_timestamp(max(quote_ms) * 1000) AS session_end, count(*)::BIGINT AS quotes
+FROM (SELECT exchange, quote_ms,
+             sum(CASE WHEN prev IS NULL OR quote_ms - prev >= 300000 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY exchange ORDER BY quote_ms ROWS UNBOUNDED PRECEDING) AS session
+      FROM (SELECT exchange, quote_ms, lag(quote_ms) OVER (PARTITION BY exchange ORDER BY quote_ms) AS prev
+            FROM {USABLE_QUOTES_SQL}))
+GROUP BY exchange, session
+"""
+
+TICK_SLIDING_AVG_SQL = f"""
+SELECT exchange, make_timestamp(ws * 60000000) AS window_start, make_timestamp((ws + 5) * 60000000) AS window_end,
+       count(*)::BIGINT AS quotes, avg(ask) AS mean_ask
+FROM (SELECT exchange, ask, quote_ms // 60000 - k AS ws FROM {USABLE_QUOTES_SQL}, range(0, 5) t(k))
+GROUP BY exchange, ws
+"""
+
+TICK_EVENT_WINDOW_TOTALS_SQL = f"""
+SELECT exchange, make_timestamp(w * 30000000) AS window_start, make_timestamp((w + 1) * 30000000) AS window_end,
+       count(*)::BIGINT AS quotes, sum(price)::BIGINT AS total
+FROM (SELECT exchange, ({_TRUNCATED})::INTEGER AS price, TRY_CAST(string_split(value, ',')[3] AS BIGINT) // 30000 AS w
+      FROM {TICK_READING_SQL}
+      WHERE reason IS NULL AND regexp_full_match(string_split(value, ',')[3], '[+-]?[0-9]+'))
+GROUP BY exchange, w
+"""

@@ -252,3 +252,90 @@ def text_lines_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = text_lines(spark, tables_dir, "value")
     lines.write.option("lineSep", "\n").text(path)
     return spark.read.option("lineSep", "\n").text(path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the queries above return, over the feed tables
+# registered as views; tests compare each query with its statement.
+
+_WORDS = r"(SELECT unnest(regexp_extract_all(value, '\p{L}+')) AS word FROM text_lines)"
+_FILE_WORDS = r"(SELECT file_name, unnest(regexp_extract_all(value, '\p{L}+')) AS word FROM text_lines)"
+_UTF16_LENGTH = r"(length(value) + length(regexp_replace(value, '[^\x{10000}-\x{10FFFF}]', '', 'g')))"
+
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS count FROM {_WORDS} GROUP BY word"
+
+WORD_TOKENS_SQL = r"""
+SELECT line_id, unnest(generate_series(1, len(ws)))::INT AS position, unnest(ws) AS word
+FROM (SELECT line_id, regexp_extract_all(value, '\p{L}+') AS ws FROM text_lines)
+WHERE len(ws) > 0
+"""
+
+WORD_COUNT_LINES_SQL = f"SELECT word || ' : ' || count(*)::BIGINT AS value FROM {_WORDS} GROUP BY word"
+
+FILTERED_WORD_COUNT_SQL = (
+    f"SELECT word, count(*)::BIGINT AS count FROM {_WORDS} "
+    "WHERE regexp_full_match(word, 'blood') GROUP BY word"
+)
+
+WORD_MATCH_METRICS_SQL = f"""
+SELECT count(*) FILTER (WHERE regexp_full_match(word, 'blood'))::BIGINT AS matched_words,
+       count(*) FILTER (WHERE NOT regexp_full_match(word, 'blood'))::BIGINT AS unmatched_words
+FROM (SELECT DISTINCT word FROM {_WORDS})
+"""
+
+_LINE_METRICS = f"""
+count(*)::BIGINT AS lines,
+count(*) FILTER (WHERE trim(value, ' ') = '')::BIGINT AS empty_lines,
+sum({_UTF16_LENGTH})::BIGINT AS len_sum,
+min({_UTF16_LENGTH})::BIGINT AS len_min,
+max({_UTF16_LENGTH})::BIGINT AS len_max,
+sum({_UTF16_LENGTH})::DOUBLE / count(*) AS len_mean
+"""
+
+TEXT_LINE_METRICS_SQL = f"SELECT {_LINE_METRICS} FROM text_lines"
+
+TEXT_LINE_METRICS_BY_FILE_SQL = f"SELECT file_name, {_LINE_METRICS} FROM text_lines GROUP BY file_name"
+
+LITERAL_SPLIT_PIECES_SQL = """
+SELECT line_id, unnest(generate_series(1, len(ps)))::INT AS position, unnest(ps) AS piece
+FROM (SELECT line_id, string_split(value, ' ') AS ps FROM text_lines)
+"""
+
+NON_EMPTY_LINES_SQL = "SELECT line_id, value FROM text_lines WHERE value <> ''"
+
+LINE_REGEX_FILTER_SQL = r"SELECT line_id, value FROM text_lines WHERE regexp_full_match(value, '\p{Lu}.*[.!?]')"
+
+MINIMAL_WORD_COUNT_SQL = r"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(string_split(value, '[^\p{L}]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word
+"""
+
+WORD_COUNT_BY_FILE_SQL = f"SELECT file_name, word, count(*)::BIGINT AS count FROM {_FILE_WORDS} GROUP BY file_name, word"
+
+WORD_FILE_FREQUENCY_SQL = (
+    f"SELECT word, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS count "
+    f"FROM {_FILE_WORDS} GROUP BY word"
+)
+
+TOP_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, word))::INT AS rank, word, count
+FROM (SELECT word, count(*)::BIGINT AS count FROM {_WORDS} GROUP BY word)
+QUALIFY rank <= 100
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY count DESC, word))::INT AS rank, word, count
+FROM (SELECT file_name, word, count(*)::BIGINT AS count FROM {_FILE_WORDS} GROUP BY file_name, word)
+QUALIFY rank <= 10
+"""
+
+WORD_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT length(word)::INT AS length, count(*)::BIGINT AS tokens, count(DISTINCT word)::BIGINT AS distinct_words
+FROM {_WORDS} GROUP BY length(word)
+"""
+
+REPEATED_LINES_SQL = """
+SELECT value, count(*)::BIGINT AS occurrences, count(DISTINCT file_name)::BIGINT AS files
+FROM text_lines GROUP BY value HAVING count(*) >= 2
+"""
