@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedframe.operators.once import with_columns_once
+
 # Granularity codes a document may carry, in the order the feed defines them.
 GRANULARITIES = [
     "S5", "S10", "S15", "S30", "M1", "M2", "M4", "M5", "M10", "M15", "M30",
@@ -248,7 +250,7 @@ def _candle_code(x: Column) -> Column:
 _SIDE_SHAPE = r"OBJECT<(?:[chlo]: STRING(?:, [chlo]: STRING)*)?>"
 _CANDLE_FIELD = rf"(?:(?:ask|bid|mid): {_SIDE_SHAPE}|complete: BOOLEAN|time: STRING|volume: BIGINT)"
 _CANDLE_SHAPE = rf"OBJECT<(?:{_CANDLE_FIELD}(?:, {_CANDLE_FIELD})*)?>"
-_DOC_FIELD = rf"(?:candles: ARRAY<(?:{_CANDLE_SHAPE}|VOID)>|granularity: STRING|instrument: STRING)"
+_DOC_FIELD = rf"(?:candles: ARRAY<{_CANDLE_SHAPE}>|granularity: STRING|instrument: STRING)"
 CLEAN_SHAPE = rf"^OBJECT<(?:{_DOC_FIELD}(?:, {_DOC_FIELD})*)?>$"
 
 
@@ -307,12 +309,12 @@ def with_error_code(df: DataFrame, doc: str = "_doc", name: str = "_error_code")
     walked key by key.
     """
     d = F.col(doc)
-    staged = df.withColumn("_shape", F.schema_of_variant(d)).withColumn(
-        "_raw", F.try_variant_get(d, "$", RAW_DOC_TYPE)
+    staged = with_columns_once(
+        df, {"_shape": F.schema_of_variant(d), "_raw": F.try_variant_get(d, "$", RAW_DOC_TYPE)}
     )
     clean = F.coalesce(F.col("_shape").rlike(CLEAN_SHAPE), F.lit(False))
     code = F.when(d.isNull(), _MALFORMED).when(clean, _clean_code(F.col("_raw"))).otherwise(_detailed_code(d))
-    return staged.withColumn(name, code).drop("_shape", "_raw")
+    return with_columns_once(staged, {name: code}).drop("_shape")
 
 
 def error_name(code: Column) -> Column:
@@ -321,8 +323,9 @@ def error_name(code: Column) -> Column:
 
 
 def with_candle_error(df: DataFrame, value: str = "value", name: str = "error") -> DataFrame:
-    """Add ``_doc`` (the parsed line) and the line's rejection reason (null if valid)."""
-    parsed = df.withColumn("_doc", parse_document(F.col(value)))
+    """Add ``_doc`` (the parsed line), ``_raw`` (its typed form, when it has
+    one) and the line's rejection reason (null if valid)."""
+    parsed = with_columns_once(df, {"_doc": parse_document(F.col(value))})
     return with_error_code(parsed).withColumn(name, error_name(F.col("_error_code"))).drop("_error_code")
 
 
@@ -334,7 +337,11 @@ def typed_document(doc: Column) -> Column:
     or null; a missing price inside a side is ''. A price written as a JSON
     number becomes its text, a volume written as digits its integer.
     """
-    d = F.try_variant_get(doc, "$", DOC_TYPE)
+    return with_defaults(F.try_variant_get(doc, "$", DOC_TYPE))
+
+
+def with_defaults(d: Column) -> Column:
+    """Fill the defaults of :func:`typed_document` into an already typed document."""
 
     def side(p: Column) -> Column:
         return F.when(p.isNotNull(), F.struct(*[F.coalesce(p[k], F.lit("")).alias(k) for k in PRICE_KEYS]))

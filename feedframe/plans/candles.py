@@ -27,8 +27,8 @@ from feedframe.functions.candles import (
     price_is_number,
     side_present,
     step_seconds,
-    typed_document,
     with_candle_error,
+    with_defaults,
 )
 from feedframe.operators.ranking import top_k_per_group
 from feedframe.session import scratch_path
@@ -73,7 +73,7 @@ def explode_candles(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), strict
         )
     else:
         ok = F.col("error").isNull()
-    typed = checked.filter(ok).select(*keep, typed_document(F.col("_doc")).alias("d"))
+    typed = checked.filter(ok).select(*keep, with_defaults(F.col("_raw")).alias("d"))
     # One generator over the typed document keeps the parse to a single pass.
     exploded = typed.select(
         *keep, "d.instrument", "d.granularity", F.posexplode("d.candles").alias("candle_index", "c")
@@ -272,7 +272,7 @@ def candle_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candle_docs_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = validate(candle_docs(spark, tables_dir, "doc_id", "value")).filter(F.col("error").isNull())
-    d = typed_document(F.col("_doc"))
+    d = with_defaults(F.col("_raw"))
     return checked.select(
         "doc_id", d["instrument"].alias("instrument"), d["granularity"].alias("granularity"),
         F.size(d["candles"]).cast("int").alias("candle_count"),
@@ -373,21 +373,26 @@ def candle_resample_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("full", F.col("parts") == (F.lit(60) / step_seconds(F.col("granularity"))).cast("int"))
 
 
-def candle_time_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = candle_book(spark, tables_dir).filter(F.col("granularity").isin(list(STEP_SECONDS)))
+def series_gaps(book: DataFrame) -> DataFrame:
+    """Missing candles between consecutive times of each fixed-step series."""
+    rows = book.filter(F.col("granularity").isin(list(STEP_SECONDS)))
     w = series_window()
-    step = step_seconds(F.col("granularity")).cast("bigint")
+    step = step_seconds(F.col("granularity")).cast("bigint") * 1_000_000
     t1 = F.unix_micros("candle_time")
     t2 = F.unix_micros(F.lead("candle_time").over(w))
-    paired = rows.select(*SERIES, "candle_time", t1.alias("_t1"), t2.alias("_t2"), step.alias("_step"))
-    gaps = paired.filter(F.col("_t2") - F.col("_t1") > F.col("_step") * 1_000_000)
+    paired = rows.select(*SERIES, t1.alias("_t1"), t2.alias("_t2"), step.alias("_step"))
+    gaps = paired.filter(F.col("_t2") - F.col("_t1") > F.col("_step"))
     return gaps.select(
         *SERIES,
-        F.timestamp_micros(F.col("_t1") + F.col("_step") * 1_000_000).alias("gap_start"),
-        (F.floor((F.col("_t2") - F.col("_t1")) / (F.col("_step") * 1_000_000)) - 1).cast("bigint").alias("missing"),
+        F.timestamp_micros(F.col("_t1") + F.col("_step")).alias("gap_start"),
+        (F.floor((F.col("_t2") - F.col("_t1")) / F.col("_step")) - 1).cast("bigint").alias("missing"),
     )
 
 
+def candle_time_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return series_gaps(candle_book(spark, tables_dir))
+
+
 def candle_close_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = complete_book(spark, tables_dir)
     prev = F.lag("c").over(series_window())
