@@ -36,9 +36,13 @@ def field(parts: Column, index: int) -> Column:
     return F.try_element_at(parts, F.lit(index + 1))
 
 
+# Every character up to U+0020: control characters and the space.
+CONTROLS_AND_SPACE = "".join(chr(c) for c in range(0x21))
+
+
 def strip_controls(text: Column) -> Column:
     """Remove characters up to U+0020 (spaces, tabs, CR) at both ends."""
-    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(text, F.lit(CONTROLS_AND_SPACE))
 
 
 def price_text_is_number(text: Column) -> Column:

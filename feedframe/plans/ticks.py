@@ -36,6 +36,7 @@ from feedframe.operators.keyed import (
     value_histogram,
     wrap_int32,
 )
+from feedframe.operators.once import with_columns_once
 from feedframe.session import scratch_path
 from feedframe.sources.tables import TICK_LINES, read_table
 from feedframe.sources.text import write_lines
@@ -57,17 +58,17 @@ def with_tick_reading(lines: DataFrame) -> DataFrame:
     control characters and spaces, a number (NaN and Infinity included).
     """
     parts = fields(F.col("value"))
-    price_text = strip_controls(field(parts, 3))
+    split = with_columns_once(
+        lines, {"_n": F.size(parts), "exchange": field(parts, 1), "_price_text": strip_controls(field(parts, 3))}
+    )
+    price_text = F.col("_price_text")
     reason = (
-        F.when(F.size(parts) < 4, F.lit("too_few_fields"))
+        F.when(F.col("_n") < 4, F.lit("too_few_fields"))
         .when(~price_text_is_number(price_text), F.lit("bad_price"))
     )
-    return lines.select(
-        "*",
-        field(parts, 1).alias("exchange"),
-        F.when(reason.isNull(), truncated_price(price_text.try_cast("double"))).alias("price"),
-        reason.alias("reason"),
-    )
+    read = with_columns_once(split, {"reason": reason})
+    price = F.when(F.col("reason").isNull(), truncated_price(price_text.try_cast("double")))
+    return read.withColumn("price", price).drop("_n", "_price_text")
 
 
 def parse_ticks(lines: DataFrame) -> DataFrame:
@@ -90,15 +91,15 @@ def usable_quotes(lines: DataFrame) -> DataFrame:
     finite number, else null.
     """
     parts = fields(F.col("value"))
-    out = lines.select(
-        "line_id",
-        field(parts, 0).alias("pair"),
-        field(parts, 1).alias("exchange"),
-        epoch_ms(field(parts, 2)).alias("quote_ms"),
-        finite_number(field(parts, 3)).alias("ask"),
-        finite_number(field(parts, 4)).alias("bid"),
-        F.size(parts).alias("_fields"),
-    )
+    split = with_columns_once(lines.select("line_id", "value"), {
+        "pair": field(parts, 0), "exchange": field(parts, 1), "_f2": field(parts, 2),
+        "_f3": strip_controls(field(parts, 3)), "_f4": strip_controls(field(parts, 4)), "_fields": F.size(parts),
+    })
+    out = with_columns_once(split, {
+        "quote_ms": epoch_ms(F.col("_f2")),
+        "ask": finite_number(F.col("_f3")),
+        "bid": finite_number(F.col("_f4")),
+    }).select("line_id", "pair", "exchange", "quote_ms", "ask", "bid", "_fields")
     out = out.filter((F.col("_fields") >= 4) & F.col("quote_ms").isNotNull() & F.col("ask").isNotNull())
     return out.drop("_fields").withColumn("quote_time", F.timestamp_millis("quote_ms"))
 
