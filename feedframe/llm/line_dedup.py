@@ -72,6 +72,20 @@ def with_kept_text(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             F.array_join(kept, "\n")).alias("kept_text"))
 
 
+def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The documents with only their kept lines in ``text``; ``n_chars`` follows.
+
+    A document that lost lines and has no words left is removed.
+    """
+    kept = with_kept_text(docs.select(packed(docs), "doc_id", "text"), min_chars)
+    lost = F.col("n_dropped") > 0
+    kept = kept.where(~lost | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]"))
+    new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return kept.select(*[
+        (F.when(lost, new[c]).otherwise(F.col(f"doc.`{c}`")) if c in new else F.col(f"doc.`{c}`")).alias(c)
+        for c in docs.columns])
+
+
 def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines before and after, and a digest of the remaining text, for every document of the corpus."""
     kept = with_kept_text(corpus_table(spark, tables_dir, "documents", "doc_id", "text"))

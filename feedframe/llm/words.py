@@ -23,6 +23,8 @@ ALPHANUMERIC = ((_BYTES >= 0x30) & (_BYTES <= 0x39)) | ((_BYTES >= 0x61) & (_BYT
     (_BYTES >= 0x41) & (_BYTES <= 0x5A)) | (_BYTES >= 0x80)
 #: Bytes of words set apart by ASCII white space.
 NOT_SPACE = ~((_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D)))
+#: Bytes of words made of letters alone.
+LETTERS = ALPHANUMERIC & ~((_BYTES >= 0x30) & (_BYTES <= 0x39))
 _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 32, _BYTES).astype(np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15
