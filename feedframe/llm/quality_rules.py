@@ -24,14 +24,14 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_insults")
 
-#: Each rule by name: true when a document fails it. Its place is its bit.
-RULES: dict[str, Column] = {
-    "few_words": F.expr("n_words < 20"),
-    "repeated_words": F.expr("100 * n_repeat_words > 30 * n_words"),
-    "symbols": F.expr("n_symbols > n_words"),
-    "repeated_lines": F.expr("2 * n_dup_lines > n_lines"),
-    "long_words": F.expr("word_chars > 40 * n_words"),
-    "insults": F.expr("n_insults >= 2 AND 500 * n_insults >= n_words"),
+#: Each rule by name: the condition on the measures under which a document fails it. Its place is its bit.
+RULES: dict[str, str] = {
+    "few_words": "n_words < 20",
+    "repeated_words": "100 * n_repeat_words > 30 * n_words",
+    "symbols": "n_symbols > n_words",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
+    "long_words": "word_chars > 40 * n_words",
+    "insults": "n_insults >= 2 AND 500 * n_insults >= n_words",
 }
 
 #: Versions of the policy: the rules that reject a document.
@@ -111,7 +111,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures and ``failed``, the bits of the rules that each document fails."""
-    bits = sum((F.when(fails, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, fails in enumerate(RULES.values())),
+    bits = sum((F.when(F.expr(fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, fails in enumerate(RULES.values())),
                F.lit(0).cast("long"))
     return measure(docs, text).withColumn("failed", bits)
 
