@@ -36,7 +36,7 @@ CHUNK = 3
 #: in more than this for one pair of a million at the least similarity that links.
 MAX_DISTANCE = 44
 #: Members of a group that are compared at once.
-BLOCK = 256
+BLOCK = 1024
 
 _SEEDS = mix(np.arange(1000, 1000 + 2 * VALUES, dtype=np.uint64)) | np.uint64(1)
 SKETCH_TYPE = "struct<n_shingles:bigint,set_a:bigint,set_b:bigint,keys:array<bigint>,signature:binary>"
@@ -133,9 +133,10 @@ def similar_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, column = np.repeat(np.arange(len(own)), n)[count[column] > 1], column[count[column] > 1]
         _, column = np.unique(column, return_inverse=True)
         both = np.zeros((len(own), len(own)), dtype=np.int64)
-        for lo in range(0, int(column.max(initial=-1)) + 1, 8192):
+        width = int(column.max(initial=-1)) + 1
+        for lo in range(0, width, 8192):
             now = (column >= lo) & (column < lo + 8192)
-            has = np.zeros((len(own), 8192), dtype=np.float32)
+            has = np.zeros((len(own), min(8192, width - lo)), dtype=np.float32)
             has[row[now], column[now] - lo] = 1
             both += (has @ has.T).astype(np.int64)
         linked = 100 * both >= SIMILAR * (np.add.outer(n, n) - both)

@@ -55,15 +55,15 @@ def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Edges that span the components of a symmetric matrix of links, one fewer than a component's members."""
+    """Edges from the first member of each component of a symmetric matrix of links to its others."""
     left = np.ones(len(linked), dtype=bool)
     while left.any():
         root = int(np.argmax(left))
         left[root] = False
         border = [root]
         while border:
-            at = border.pop()
-            for other in np.flatnonzero(linked[at] & left):
-                left[other] = False
-                border.append(int(other))
-                yield at, int(other)
+            found = np.flatnonzero(linked[border.pop()] & left).tolist()
+            left[found] = False
+            border += found
+            for other in found:
+                yield root, other
