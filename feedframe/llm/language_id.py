@@ -105,6 +105,8 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
     learned from switch language as mixed texts do.
     """
     names = sorted(set(languages))
+    if not names:
+        return LanguageModel([], np.zeros((0, SIZE)), np.zeros((0, 0)))
     words = [find_words(block, LETTERS) for block in text_blocks(pa.array(texts, pa.string()), 1 << 40)][0]
     truth = np.repeat([names.index(x) for x in languages], words.counts)
     random = np.random.default_rng(seed)

@@ -3,8 +3,9 @@
 Assignments to a secret's name, access keys and long hexadecimal strings are
 found by their patterns. Every other long run of key characters with a digit
 is a candidate, which a small convolutional network judges from its characters
-and those around it. The network learns from the patterns' findings, with their
-names hidden in half of the examples, against ordinary long words.
+and those around it. The network learns from the patterns' findings against
+ordinary long words. So that it knows secrets of other forms too, the names before half of
+the findings are hidden, and each is shown again with random key characters.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ _CLASS[(_B >= 0x30) & (_B <= 0x39)] = 7
 for _i, _mark in enumerate(b" =:\"'/+.-_\n"):
     _CLASS[_mark] = 8 + _i
 CLASSES = 19
+_KEY_CLASSES = _CLASS[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
 
 
 def _runs(block: TextBlock, kind: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,11 +179,14 @@ def examples(texts: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
             taken[a:b] = True
         secret = taken[start] & (end - start >= CANDIDATE_CHARS)
         word = ~taken[start] & ((end - start >= 10) | (random.random(len(start)) < 0.02))
-        view = views(block, np.concatenate((start[secret], start[word])))
+        own = views(block, start[secret])
+        place, size = np.arange(WIDTH) - BEFORE, (end - start)[secret, None]
+        rewritten = np.where((place >= 0) & (place < size), random.choice(_KEY_CLASSES, own.shape), own)
+        view = np.concatenate((own, rewritten, views(block, start[word])))
         hide = random.random(len(view)) < 0.5
         view[hide, :BEFORE] = views(block, random.choice(start, len(view)))[hide, :BEFORE] if len(start) else 0
         seen.append(view)
-        truth.append(np.arange(len(view)) < secret.sum())
+        truth.append(np.arange(len(view)) < 2 * len(own))
     return np.concatenate(seen), np.concatenate(truth)
 
 
