@@ -8,7 +8,9 @@ A candle document is one JSON object per line::
 
 Lines are parsed once into Spark's VARIANT type, which keeps JSON types exactly
 (a number stays distinguishable from a string, an explicit ``null`` from a
-missing key) and rejects single quotes, duplicate keys and truncated text.
+missing key) and rejects single quotes, duplicate keys and truncated text. Prices
+written as JSON numbers are put in quotes first, since VARIANT would not keep
+their text as written.
 Validation walks that variant with higher-order functions; flattening casts it
 once into a typed struct. Both stay inside the JVM.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedframe.functions.ticks import INT_MAX, INT_MIN
 from feedframe.operators.once import with_columns_once
 
 # Granularity codes a document may carry, in the order the feed defines them.
@@ -47,17 +50,30 @@ _OK = 9
 
 PRICE_TYPE = "struct<o:string,h:string,l:string,c:string>"
 CANDLE_TYPE = (
-    f"struct<time:string,volume:int,complete:boolean,"
+    f"struct<time:string,volume:bigint,complete:boolean,"
     f"bid:{PRICE_TYPE},ask:{PRICE_TYPE},mid:{PRICE_TYPE}>"
 )
 DOC_TYPE = f"struct<instrument:string,granularity:string,candles:array<{CANDLE_TYPE}>>"
-RAW_PRICE_TYPE = PRICE_TYPE
-RAW_DOC_TYPE = DOC_TYPE
+
+# A price written as a JSON number. Inside a string the key's quotes are escaped, so only keys match.
+PRICE_NUMBER = (
+    r'("[ohlc]"[\x20\t\r\n]*:[\x20\t\r\n]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[\x20\t\r\n]*[,}])'
+)
 
 
-def parse_document(value: Column) -> Column:
-    """The line as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+def framed_document(value: Column) -> Column:
+    """The line as the value ``d`` of a JSON object that has one more key, or null when that is not valid JSON.
+
+    The parser stops after the first complete value. If the line goes on after
+    it, the frame's own last key is not reached, or others come before it.
+    """
+    quoted = F.regexp_replace(value, PRICE_NUMBER, '$1"$2"')
+    return _as_object(F.try_parse_json(F.concat(F.lit('{"d":'), quoted, F.lit(',"end":0}'))))
+
+
+def whole_document(framed: Column) -> Column:
+    """The VARIANT of a framed line, or null when the line is not exactly one JSON value."""
+    return F.when((F.size(framed) == 2) & _get(framed, "end").isNotNull(), _get(framed, "d"))
 
 
 def _as_object(v: Column) -> Column:
@@ -218,7 +234,7 @@ def _candle_code(x: Column) -> Column:
         F.when(vk == "MISSING", _OK)
         .when(vk == "VOID", _NULL)
         .when((vk == "BIGINT") & x["volume_int"].isNotNull(), _OK)
-        .when((vk == "STRING") & x["volume_text"].rlike("^[0-9]+$") & x["volume_int"].isNotNull(), _OK)
+        .when((vk == "STRING") & x["volume_text"].rlike(r"\A[0-9]+\z") & x["volume_int"].isNotNull(), _OK)
         .otherwise(_MALFORMED)
     )
     ck = x["complete_kind"]
@@ -244,14 +260,23 @@ def _candle_code(x: Column) -> Column:
     )
 
 
-# Shape of a document that can only fail on its granularity or a price: the
-# merged VARIANT schema of the whole line lists just known keys with the right
-# JSON types and no nulls. Keys appear sorted, one schema per level.
+# Shape of a candle that can only fail on the size of its volume or a price: its
+# VARIANT schema lists just known keys with the right JSON types and no nulls.
+# Each candle is looked at by itself, because the schema of a list hides a null
+# in one element behind a value in another.
 _SIDE_SHAPE = r"OBJECT<(?:[chlo]: STRING(?:, [chlo]: STRING)*)?>"
 _CANDLE_FIELD = rf"(?:(?:ask|bid|mid): {_SIDE_SHAPE}|complete: BOOLEAN|time: STRING|volume: BIGINT)"
-_CANDLE_SHAPE = rf"OBJECT<(?:{_CANDLE_FIELD}(?:, {_CANDLE_FIELD})*)?>"
-_DOC_FIELD = rf"(?:candles: ARRAY<{_CANDLE_SHAPE}>|granularity: STRING|instrument: STRING)"
-CLEAN_SHAPE = rf"^OBJECT<(?:{_DOC_FIELD}(?:, {_DOC_FIELD})*)?>$"
+CLEAN_CANDLE = rf"\AOBJECT<(?:{_CANDLE_FIELD}(?:, {_CANDLE_FIELD})*)?>\z"
+
+
+def _is_clean(top: Column) -> Column:
+    """Whether a document's keys, types and candles are all as they should be."""
+    candles = _get(top, "candles")
+    shapes = F.array_distinct(F.transform(_as_array(candles), F.schema_of_variant))
+    texts = [_kind(_get(top, k)).isin("MISSING", "STRING") for k in ("instrument", "granularity")]
+    return F.coalesce(
+        ~_unknown_keys(top, DOC_KEYS) & texts[0] & texts[1]
+        & (candles.isNull() | F.forall(shapes, lambda s: s.rlike(CLEAN_CANDLE))), F.lit(False))
 
 
 def _detailed_code(doc: Column) -> Column:
@@ -285,7 +310,7 @@ def _detailed_code(doc: Column) -> Column:
 
 
 def _clean_code(typed: Column) -> Column:
-    """Code for a clean-shaped document: only granularity and prices can fail."""
+    """Code for a clean document: only the size of a volume, granularity and prices can fail."""
     gran = typed["granularity"]
     gran_ok = gran.isNull() | gran.isin(GRANULARITIES)
 
@@ -298,23 +323,21 @@ def _clean_code(typed: Column) -> Column:
         )
 
     prices_ok = ~F.coalesce(F.exists(typed["candles"], bad_price), F.lit(False))
-    return F.when(~gran_ok, _GRANULARITY).when(~prices_ok, _PRICE).otherwise(_OK)
+    too_large = F.coalesce(F.exists(typed["candles"], lambda c: ~c["volume"].between(INT_MIN, INT_MAX)), F.lit(False))
+    return F.when(too_large, _MALFORMED).when(~gran_ok, _GRANULARITY).when(~prices_ok, _PRICE).otherwise(_OK)
 
 
 def with_error_code(df: DataFrame, doc: str = "_doc", name: str = "_error_code") -> DataFrame:
     """Add the precedence code of the first error kind found anywhere in ``doc``.
 
-    Most lines take the fast path: one schema pass over the whole document and
-    one check over its typed candles. Only lines whose shape is unusual are
-    walked key by key.
+    Most lines take the fast path: the shape of each candle and one check over
+    the typed candles. Only lines with an unusual shape are walked key by key.
     """
     d = F.col(doc)
-    staged = with_columns_once(
-        df, {"_shape": F.schema_of_variant(d), "_raw": F.try_variant_get(d, "$", RAW_DOC_TYPE)}
-    )
-    clean = F.coalesce(F.col("_shape").rlike(CLEAN_SHAPE), F.lit(False))
-    code = F.when(d.isNull(), _MALFORMED).when(clean, _clean_code(F.col("_raw"))).otherwise(_detailed_code(d))
-    return with_columns_once(staged, {name: code}).drop("_shape")
+    staged = with_columns_once(df, {"_top": _as_object(d), "_raw": F.try_variant_get(d, "$", DOC_TYPE)})
+    staged = with_columns_once(staged, {"_clean": _is_clean(F.col("_top"))}).drop("_top")
+    code = F.when(d.isNull(), _MALFORMED).when(F.col("_clean"), _clean_code(F.col("_raw"))).otherwise(_detailed_code(d))
+    return with_columns_once(staged, {name: code}).drop("_clean")
 
 
 def error_name(code: Column) -> Column:
@@ -325,23 +348,19 @@ def error_name(code: Column) -> Column:
 def with_candle_error(df: DataFrame, value: str = "value", name: str = "error") -> DataFrame:
     """Add ``_doc`` (the parsed line), ``_raw`` (its typed form, when it has
     one) and the line's rejection reason (null if valid)."""
-    parsed = with_columns_once(df, {"_doc": parse_document(F.col(value))})
+    framed = with_columns_once(df, {"_framed": framed_document(F.col(value))})
+    parsed = with_columns_once(framed, {"_doc": whole_document(F.col("_framed"))}).drop("_framed")
     return with_error_code(parsed).withColumn(name, error_name(F.col("_error_code"))).drop("_error_code")
 
 
-def typed_document(doc: Column) -> Column:
-    """A valid document as a typed struct with defaults filled in.
+def with_defaults(d: Column) -> Column:
+    """A valid, typed document with defaults filled in.
 
     Missing keys take defaults: instrument '', granularity 'S5', candles empty;
     per candle time '', volume 0, complete false. A side is null when missing
     or null; a missing price inside a side is ''. A price written as a JSON
     number becomes its text, a volume written as digits its integer.
     """
-    return with_defaults(F.try_variant_get(doc, "$", DOC_TYPE))
-
-
-def with_defaults(d: Column) -> Column:
-    """Fill the defaults of :func:`typed_document` into an already typed document."""
 
     def side(p: Column) -> Column:
         return F.when(p.isNotNull(), F.struct(*[F.coalesce(p[k], F.lit("")).alias(k) for k in PRICE_KEYS]))
@@ -349,7 +368,7 @@ def with_defaults(d: Column) -> Column:
     def candle(c: Column) -> Column:
         return F.struct(
             F.coalesce(c["time"], F.lit("")).alias("time"),
-            F.coalesce(c["volume"], F.lit(0)).alias("volume"),
+            F.coalesce(c["volume"].try_cast("int"), F.lit(0)).alias("volume"),
             F.coalesce(c["complete"], F.lit(False)).alias("complete"),
             *[side(c[s]).alias(s) for s in ("bid", "ask", "mid")],
         )
@@ -363,7 +382,7 @@ def with_defaults(d: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """An ISO-8601 UTC instant (``...Z`` or with an offset) as a timestamp, else null."""
-    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+    pattern = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
     return F.when(F.coalesce(text.rlike(pattern), F.lit(False)), text.try_cast("timestamp"))
 
 

@@ -20,10 +20,12 @@ INT_MAX = 2147483647
 
 # Optionally signed decimal number with optional fraction and exponent, or NaN,
 # or Infinity: the spellings a JVM double parser accepts for a price.
-NUMBER_OR_SPECIAL = r"^[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)$"
+NUMBER_OR_SPECIAL = r"\A[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 # The same without NaN and Infinity.
-DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+INTEGER = r"\A[+-]?[0-9]+\z"
+# Epoch milliseconds of the years 1 to 9999, the times that a timestamp can show.
+FIRST_MS, LAST_MS = -62135596800000, 253402300799999
 
 
 def fields(value: Column) -> Column:
@@ -70,3 +72,9 @@ def finite_number(text: Column) -> Column:
 def epoch_ms(text: Column) -> Column:
     """An integer field as epoch milliseconds, else null."""
     return F.when(F.coalesce(text.rlike(INTEGER), F.lit(False)), text.try_cast("bigint"))
+
+
+def quote_ms(text: Column) -> Column:
+    """An integer field as the epoch milliseconds of a timestamp, else null."""
+    ms = epoch_ms(text)
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)

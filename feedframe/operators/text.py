@@ -32,8 +32,3 @@ def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
 def filter_key_regex(df: DataFrame, key: str, pattern: str) -> DataFrame:
     """Keep rows whose whole ``key`` matches ``pattern`` (case-sensitive)."""
     return df.filter(whole_match(key, pattern))
-
-
-def with_line_measures(df: DataFrame, column: str = "value") -> DataFrame:
-    """Add ``length`` (UTF-16 units) and ``blank`` (empty after trimming spaces)."""
-    return df.withColumn("length", utf16_length(column)).withColumn("blank", is_blank(column))

@@ -15,7 +15,7 @@ bounded by the time it covers rather than by how often candles were resent.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedframe.functions.candles import (
@@ -31,8 +31,9 @@ from feedframe.functions.candles import (
     with_defaults,
 )
 from feedframe.operators.ranking import top_k_per_group
-from feedframe.session import scratch_path
+from feedframe.session import scratch_path, stored
 from feedframe.sources.tables import CANDLE_DOCS, LANDED_FILES, read_table
+from feedframe.sources.text import read_lines, write_lines
 
 FLAT_COLUMNS = ["instrument", "time", "granularity", "type", "volume", "complete", "o", "h", "l", "c"]
 BOOK_KEY = ["instrument", "granularity", "candle_time", "type"]
@@ -73,7 +74,10 @@ def explode_candles(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), strict
         )
     else:
         ok = F.col("error").isNull()
-    typed = checked.filter(ok).select(*keep, with_defaults(F.col("_raw")).alias("d"))
+    return _exploded(checked.filter(ok).select(*keep, with_defaults(F.col("_raw")).alias("d")), keep)
+
+
+def _exploded(typed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     # One generator over the typed document keeps the parse to a single pass.
     exploded = typed.select(
         *keep, "d.instrument", "d.granularity", F.posexplode("d.candles").alias("candle_index", "c")
@@ -104,27 +108,52 @@ def flatten(docs: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -
     return sided.select(*keep, *FLAT_COLUMNS)
 
 
+def parse_once(docs: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """The flat candles and the rejected lines of ``docs`` from a single parse.
+
+    Every line's outcome is written to the shared folder and both are read from
+    there: its typed document if it is valid, else its text and error. ``keep``
+    names columns of ``docs`` that both have.
+    """
+    checked = validate(docs)
+    ok = F.col("error").isNull()
+    outcome = stored(checked.select(
+        *keep, "error", F.when(~ok, F.col("value")).alias("value"), F.when(ok, with_defaults(F.col("_raw"))).alias("d"),
+    ), "parsed_candles")
+    flat = pick_price_side(_exploded(outcome.filter(ok), keep))
+    return flat, outcome.filter(~ok).select(*keep, "value", "error")
+
+
 def run_flatten(docs: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
     """Flatten candle lines, setting invalid lines aside with their error.
 
-    ``quarantine`` receives ``doc_id, value, error`` of every rejected line
-    as Parquet; ``strict`` fails the job at the first invalid line instead.
+    ``quarantine`` receives the text and error of every rejected line as
+    Parquet, with its ``doc_id`` if the lines have one; ``strict`` fails the
+    job at the first invalid line instead.
+    """
+    if quarantine is None or strict:
+        return flatten(docs, strict=strict)
+    flat, rejected = parse_once(docs, tuple(c for c in ("doc_id",) if c in docs.columns))
+    rejected.write.mode("overwrite").parquet(quarantine)
+    return flat.select(*FLAT_COLUMNS)
+
+
+def run_candle_files(spark: SparkSession, path: str, output: str, quarantine: str) -> None:
+    """Plain files of candle lines under ``path`` to text files of comma-separated flat candles.
+
+    Rejected lines go to ``quarantine`` with their error.
     """
-    if quarantine is not None and not strict:
-        validate(docs).filter(F.col("error").isNotNull()).select("doc_id", "value", "error").write.mode(
-            "overwrite"
-        ).parquet(quarantine)
-    return flatten(docs, strict=strict)
+    write_lines(csv_line(run_flatten(read_lines(spark, path), quarantine)), output)
 
 
-def csv_line(df: DataFrame) -> DataFrame:
+def csv_line(df: DataFrame, *keep: str) -> DataFrame:
     """Render flat candles as ``instrument,time,granularity,type,volume,complete,o,h,l,c``.
 
     No quoting; empty strings print as nothing; doubles print the JVM way
-    (``107.492``, ``100.0``, ``1.0E7``, ``1.0E-4``).
+    (``107.492``, ``100.0``, ``1.0E7``, ``1.0E-4``). Columns named in ``keep`` stay.
     """
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FLAT_COLUMNS]
-    return df.select(F.concat_ws(",", *parts).alias("value"))
+    return df.select(*keep, F.concat_ws(",", *parts).alias("value"))
 
 
 def with_arrival(docs: DataFrame, files: DataFrame) -> DataFrame:
@@ -136,10 +165,11 @@ def with_arrival(docs: DataFrame, files: DataFrame) -> DataFrame:
     return docs.join(files.select("file_id", "modified_at"), "file_id")
 
 
-def book_rows(docs_with_arrival: DataFrame) -> DataFrame:
-    """Flat candles with a side and a readable time, keyed and ordered by arrival."""
-    keep = ("doc_id", "file_id", "line_no", "modified_at")
-    flat = pick_price_side(explode_candles(docs_with_arrival, keep=keep))
+ARRIVAL = ("doc_id", "file_id", "line_no", "modified_at")
+
+
+def book_rows(flat: DataFrame) -> DataFrame:
+    """The flat candles with a side and a readable time, keyed and ordered by arrival."""
     rows = flat.filter(F.col("type") != "").withColumn("candle_time", iso_instant(F.col("time")))
     rows = rows.filter(F.col("candle_time").isNotNull())
     return rows.select(
@@ -166,7 +196,8 @@ BOOK_COLUMNS = [*BOOK_KEY, "volume", "complete", "o", "h", "l", "c", "doc_id"]
 
 
 def candle_book_of(docs: DataFrame, files: DataFrame) -> DataFrame:
-    return merge_book(book_rows(with_arrival(docs, files))).select(*BOOK_COLUMNS)
+    flat = pick_price_side(explode_candles(with_arrival(docs, files), keep=ARRIVAL))
+    return merge_book(book_rows(flat)).select(*BOOK_COLUMNS)
 
 
 class CandleBook:
@@ -210,12 +241,16 @@ class CandleBook:
         return self._read_version(versions[-1]).select(*BOOK_COLUMNS)
 
     def merge(self, docs: DataFrame, files: DataFrame, quarantine: str | None = None) -> int:
-        """Merge new candle lines; returns the new version number."""
+        """Merge new candle lines; returns the new version number.
+
+        Rejected lines go to ``quarantine`` in a partition for each file, so
+        merging a file again replaces its lines there.
+        """
+        flat, rejected = parse_once(with_arrival(docs, files), ARRIVAL)
         if quarantine is not None:
-            validate(docs).filter(F.col("error").isNotNull()).select(
-                "doc_id", "file_id", "value", "error"
-            ).write.mode("append").parquet(quarantine)
-        rows = book_rows(with_arrival(docs, files))
+            (rejected.select("doc_id", "file_id", "value", "error").repartition("file_id")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(quarantine))
+        rows = book_rows(flat)
         versions = self.versions()
         if versions:
             rows = self._read_version(versions[-1]).unionByName(rows)
@@ -225,6 +260,16 @@ class CandleBook:
         return nxt
 
 
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def utc_floor(time: str, seconds: int) -> Column:
+    """A timestamp floored to a whole number of ``seconds`` since the epoch."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / seconds) * seconds)
+
+
 def series_window(order: str = "candle_time") -> Window:
     return Window.partitionBy(*SERIES).orderBy(order)
 
@@ -243,18 +288,34 @@ def candle_volumes(book: DataFrame) -> DataFrame:
 def ewma_by_series(rows: DataFrame, alpha: float) -> DataFrame:
     """Exponentially weighted average of ``c`` along each series.
 
-    ``ewma_1 = c_1`` and ``ewma_k = alpha * c_k + (1 - alpha) * ewma_(k-1)``
-    is a sequential recurrence, so each series is handed to pandas as one
-    Arrow batch; a series holds at most one row per candle step.
+    ``ewma_1 = c_1`` and ``ewma_k = alpha * c_k + (1 - alpha) * ewma_(k-1)``.
+    A long series is cut into UTC days. Each day is averaged by itself from 0;
+    then the value that a day starts from is carried from day to day, one row
+    for each, and fades by ``1 - alpha`` with every candle.
     """
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("candle_time")
-        pdf["ewma"] = pdf["c"].ewm(alpha=alpha, adjust=False).mean()
-        return pdf[[*SERIES, "candle_time", "ewma"]]
-
-    schema = "instrument string, granularity string, type string, candle_time timestamp, ewma double"
-    return rows.select(*SERIES, "candle_time", "c").groupBy(*SERIES).applyInPandas(per_series, schema)
+    day = [*SERIES, "day"]
+
+    def within_day(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("candle_time").reset_index(drop=True)
+        from_zero = pd.concat([pd.Series([0.0]), pdf["c"]]).ewm(alpha=alpha, adjust=False).mean()
+        return pdf.assign(place=pdf.index + 1, own=from_zero.to_numpy()[1:])
+
+    def across_days(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day").reset_index(drop=True)
+        start = [pdf["first"][0]] if len(pdf) else []
+        for own, n in zip(pdf["last"][:-1], pdf["n"][:-1]):
+            start.append(own + (1 - alpha) ** n * start[-1])
+        return pdf[day].assign(start=start)
+
+    keys = "instrument string, granularity string, type string, day date"
+    own = stored(
+        rows.select(*SERIES, utc_day("candle_time").alias("day"), "candle_time", "c").groupBy(*day)
+        .applyInPandas(within_day, f"{keys}, candle_time timestamp, c double, place long, own double"), "daily_averages")
+    days = own.groupBy(*day).agg(
+        F.min_by("c", "place").alias("first"), F.max_by("own", "place").alias("last"), F.max("place").alias("n"))
+    starts = days.groupBy(*SERIES).applyInPandas(across_days, f"{keys}, start double")
+    faded = F.pow(F.lit(1 - alpha), F.col("place")) * F.col("start")
+    return own.join(starts, day).select(*SERIES, "candle_time", (F.col("own") + faded).alias("ewma"))
 
 
 # ---------------------------------------------------------------- queries
@@ -348,7 +409,7 @@ def candle_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candle_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = candle_book(spark, tables_dir)
-    return book.groupBy(*SERIES, F.to_date("candle_time").alias("day")).agg(
+    return book.groupBy(*SERIES, utc_day("candle_time").alias("day")).agg(
         F.count(F.lit(1)).alias("candles"),
         F.count_if(~F.col("complete")).alias("incomplete"),
         F.min_by("o", "candle_time").alias("open"),
@@ -362,7 +423,7 @@ def candle_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_resample_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     sub_minute = ["S5", "S10", "S15", "S30"]
     rows = complete_book(spark, tables_dir).filter(F.col("granularity").isin(sub_minute))
-    out = rows.groupBy(*SERIES, F.date_trunc("minute", "candle_time").alias("minute")).agg(
+    out = rows.groupBy(*SERIES, utc_floor("candle_time", 60).alias("minute")).agg(
         F.min_by("o", "candle_time").alias("open"),
         F.max("h").alias("high"),
         F.min("l").alias("low"),
@@ -433,7 +494,7 @@ def instrument_top_volume(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def candle_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     volumes = candle_volumes(candle_book(spark, tables_dir))
-    return volumes.groupBy("instrument", "granularity", F.date_trunc("hour", "candle_time").alias("hour")).agg(
+    return volumes.groupBy("instrument", "granularity", utc_floor("candle_time", 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("candles"), F.sum("volume").cast("bigint").alias("volume")
     )
 

@@ -24,6 +24,7 @@ from feedframe.functions.ticks import (
     fields,
     finite_number,
     price_text_is_number,
+    quote_ms,
     strip_controls,
     truncated_price,
 )
@@ -34,7 +35,6 @@ from feedframe.operators.keyed import (
     sum_per_key,
     union_all,
     value_histogram,
-    wrap_int32,
 )
 from feedframe.operators.once import with_columns_once
 from feedframe.session import scratch_path
@@ -72,8 +72,9 @@ def with_tick_reading(lines: DataFrame) -> DataFrame:
 
 
 def parse_ticks(lines: DataFrame) -> DataFrame:
-    """``line_id, exchange, price`` for every valid line; invalid lines dropped."""
-    return with_tick_reading(lines).filter(F.col("reason").isNull()).select("line_id", "exchange", "price")
+    """``exchange, price``, after ``line_id`` if lines have one, for every valid line; invalid lines dropped."""
+    known = [c for c in ("line_id",) if c in lines.columns]
+    return with_tick_reading(lines).filter(F.col("reason").isNull()).select(*known, "exchange", "price")
 
 
 def invalid_ticks(lines: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def usable_quotes(lines: DataFrame) -> DataFrame:
     """``line_id, pair, exchange, quote_ms, quote_time, ask, bid`` of usable quotes.
 
     Usable: at least four fields, field 2 an integer epoch time in
-    milliseconds and field 3 a finite number. ``bid`` is field 4 when it is a
+    milliseconds that a timestamp can hold and field 3 a finite number. ``bid`` is field 4 when it is a
     finite number, else null.
     """
     parts = fields(F.col("value"))
@@ -96,7 +97,7 @@ def usable_quotes(lines: DataFrame) -> DataFrame:
         "_f3": strip_controls(field(parts, 3)), "_f4": strip_controls(field(parts, 4)), "_fields": F.size(parts),
     })
     out = with_columns_once(split, {
-        "quote_ms": epoch_ms(F.col("_f2")),
+        "quote_ms": quote_ms(F.col("_f2")),
         "ask": finite_number(F.col("_f3")),
         "bid": finite_number(F.col("_f4")),
     }).select("line_id", "pair", "exchange", "quote_ms", "ask", "bid", "_fields")
@@ -116,11 +117,12 @@ def total_lines(totals: DataFrame) -> DataFrame:
 def run_exchange_totals(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Per-exchange totals written as text lines; invalid lines set aside.
 
-    Invalid lines go to ``quarantine`` (Parquet, with their reason) instead of
-    stopping the job. The totals are checkpointed once, then written and
+    Invalid lines go to ``quarantine`` (Parquet, as they came and with their
+    reason) instead of stopping the job. The totals are checkpointed once, then written and
     returned from there.
     """
-    invalid_ticks(lines).write.mode("overwrite").parquet(quarantine)
+    invalid = with_tick_reading(lines).filter(F.col("reason").isNotNull())
+    invalid.select(*lines.columns, "reason").write.mode("overwrite").parquet(quarantine)
     totals = exchange_totals_of(lines).checkpoint()
     write_lines(total_lines(totals), output)
     return totals
@@ -278,8 +280,8 @@ def tick_pair_exchange_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tick_minute_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     quotes = usable_quotes(tick_lines(spark, tables_dir, "line_id", "value")).filter(F.col("ask") > 0)
-    minute = F.date_trunc("minute", F.col("quote_time")).alias("minute")
-    first_key = F.struct(F.col("quote_ms"), -F.col("line_id"))
+    minute = F.timestamp_seconds(F.floor(F.col("quote_ms") / 60000) * 60).alias("minute")
+    first_key = F.struct(F.col("quote_ms"), F.col("line_id"))
     last_key = F.struct(F.col("quote_ms"), F.col("line_id"))
     return quotes.groupBy("pair", "exchange", minute).agg(
         F.min_by("ask", first_key).alias("open"),
@@ -438,7 +440,7 @@ QUALIFY row_number() OVER (PARTITION BY pair, exchange ORDER BY quote_ms DESC, l
 
 TICK_MINUTE_OHLC_SQL = f"""
 SELECT pair, exchange, minute,
-       arg_min(ask, [quote_ms, -line_id]) AS open, max(ask) AS high, min(ask) AS low,
+       arg_min(ask, [quote_ms, line_id]) AS open, max(ask) AS high, min(ask) AS low,
        arg_max(ask, [quote_ms, line_id]) AS close, count(*)::BIGINT AS quotes
 FROM (SELECT *, make_timestamp((quote_ms // 60000) * 60000000) AS minute FROM {USABLE_QUOTES_SQL} WHERE ask > 0)
 GROUP BY pair, exchange, minute

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.functions.text import is_blank, utf16_length, whole_match
+from feedframe.functions.text import whole_match
 from feedframe.operators.keyed import count_per_element
 from feedframe.operators.metrics import line_metrics, match_metrics
 from feedframe.operators.ranking import exclusive_running_sum, expand_runs, top_k, top_k_per_group
@@ -49,64 +49,47 @@ def format_key_value(df: DataFrame, key: str, value: str, sep: str) -> DataFrame
     return df.select(F.concat(F.col(key), F.lit(sep), F.col(value).cast("string")).alias("value"))
 
 
-def line_metric_aggs(column: str = "value") -> list:
-    length = utf16_length(column)
-    return [
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_blank(column)).alias("empty_lines"),
-        F.sum(length).alias("len_sum"),
-        F.min(length).alias("len_min"),
-        F.max(length).alias("len_max"),
-    ]
-
-
 @dataclass
 class WordCountRun:
+    """What a run returned and where it left its text output and its metrics."""
+
     counts: DataFrame
     output: str
-    line_metrics: Observation
+    metrics: str
 
 
-def run_word_count(lines: DataFrame, output: str, delimiter: str | None = None) -> WordCountRun:
-    """Count words, write ``word : count`` lines to ``output`` and observe line metrics.
+def run_word_count(lines: DataFrame, output: str, metrics: str, delimiter: str | None = None) -> WordCountRun:
+    """Count words, write ``word : count`` lines to ``output`` and the line metrics, one row, to ``metrics``.
 
     With ``delimiter`` the lines are cut at that literal text instead of into
     words, and empty pieces are dropped (the minimal variant). The counts are
-    checkpointed once and both written and returned from there, so the input
-    is read a single time; line metrics ride along on that same pass.
+    checkpointed once and both written and returned from there. The metrics
+    are an aggregate of their own, so a task that runs twice counts once.
     """
-    metrics = Observation("line_metrics")
-    observed = lines.observe(metrics, *line_metric_aggs())
     if delimiter is None:
-        pieces = tokenize_words(observed, "value")
+        pieces = tokenize_words(lines, "value")
     else:
-        pieces = filter_non_empty(split_literal(observed, "value", delimiter, name="word"), "word")
+        pieces = filter_non_empty(split_literal(lines, "value", delimiter, name="word"), "word")
     counts = count_per_element(pieces, "word").checkpoint()
     write_lines(format_key_value(counts, "word", "count", " : "), output)
+    line_metrics(lines).write.mode("overwrite").parquet(metrics)
     return WordCountRun(counts, output, metrics)
 
 
-@dataclass
-class FilteredCountRun:
-    counts: DataFrame
-    match_metrics: Observation
-
-
-def run_filtered_word_count(lines: DataFrame, pattern: str = DEFAULT_FILTER_PATTERN) -> FilteredCountRun:
-    """Counts of words whose whole text matches ``pattern``.
+def run_filtered_word_count(
+    lines: DataFrame, output: str, metrics: str, pattern: str = DEFAULT_FILTER_PATTERN
+) -> WordCountRun:
+    """Counts of words whose whole text matches ``pattern``, written like those of :func:`run_word_count`.
 
-    The numbers of distinct words kept and dropped are observed on the same
-    pass and readable once the result has been computed.
+    ``metrics`` also has the numbers of distinct words that match and that don't.
     """
-    counts = count_words(lines)
-    tagged = counts.withColumn("_match", whole_match("word", pattern))
-    metrics = Observation("match_metrics")
-    observed = tagged.observe(
-        metrics,
-        F.count_if(F.col("_match")).alias("matched_words"),
-        F.count_if(~F.col("_match")).alias("unmatched_words"),
-    )
-    return FilteredCountRun(observed.filter("_match").drop("_match"), metrics)
+    counts = count_words(lines).checkpoint()
+    kept = counts.filter(whole_match("word", pattern))
+    write_lines(format_key_value(kept, "word", "count", " : "), output)
+    matches = match_metrics(counts, "word", pattern).first()
+    both = line_metrics(lines).withColumns({name: F.lit(n).cast("bigint") for name, n in matches.asDict().items()})
+    both.write.mode("overwrite").parquet(metrics)
+    return WordCountRun(kept, output, metrics)
 
 
 def prefix_sort_upper(tokens: DataFrame, prefix: str = "b", column: str = "word") -> DataFrame:
@@ -130,24 +113,41 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokenize_words(text_lines(spark, tables_dir, "line_id", "value"), "value", keep=("line_id",))
 
 
+def _run_word_count(spark: SparkSession, tables_dir: str, name: str, delimiter: str | None = None) -> WordCountRun:
+    lines = text_lines(spark, tables_dir, "value")
+    return run_word_count(lines, scratch_path(spark, name), scratch_path(spark, f"{name}_metrics"), delimiter)
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = run_word_count(text_lines(spark, tables_dir, "value"), scratch_path(spark, "word_count"))
-    return run.counts
+    return _run_word_count(spark, tables_dir, "word_count").counts
+
+
+def word_count_output_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text output that a run of :func:`word_count` wrote, read back."""
+    return read_lines(spark, _run_word_count(spark, tables_dir, "word_count").output)
 
 
 def minimal_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = run_word_count(
-        text_lines(spark, tables_dir, "value"), scratch_path(spark, "minimal_word_count"), MINIMAL_DELIMITER
-    )
-    return run.counts
+    return _run_word_count(spark, tables_dir, "minimal_word_count", MINIMAL_DELIMITER).counts
 
 
 def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return format_key_value(count_words(text_lines(spark, tables_dir, "value")), "word", "count", " : ")
 
 
+def _run_filtered(spark: SparkSession, tables_dir: str, pattern: str) -> WordCountRun:
+    name = "filtered_word_count"
+    lines = text_lines(spark, tables_dir, "value")
+    return run_filtered_word_count(lines, scratch_path(spark, name), scratch_path(spark, f"{name}_metrics"), pattern)
+
+
 def filtered_word_count(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_FILTER_PATTERN) -> DataFrame:
-    return run_filtered_word_count(text_lines(spark, tables_dir, "value"), pattern).counts
+    return _run_filtered(spark, tables_dir, pattern).counts
+
+
+def word_job_metrics(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_FILTER_PATTERN) -> DataFrame:
+    """The metrics that a run of :func:`filtered_word_count` stored, read after it has ended."""
+    return spark.read.parquet(_run_filtered(spark, tables_dir, pattern).metrics)
 
 
 def word_match_metrics(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_FILTER_PATTERN) -> DataFrame:

@@ -18,17 +18,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting: partitions over which the rows of a feed table are dealt after the scan.
+SCAN_PARTITIONS = "spark.feedframe.scan.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it yields fewer splits than slots.
+    """Deal the rows of a scan over as many partitions as ``SCAN_PARTITIONS`` says, if it is set.
 
-    A large table already arrives in many splits and is left alone; a table
-    stored as a handful of row groups would otherwise run its per-row work
-    (regexes, JSON) on a few cores. Round-robin keeps the split even.
+    A table stored as one row group is read by one task, which then does all
+    per-row work (regexes, JSON). The setting is for such tables; it costs a
+    shuffle of the rows, so it is off by default.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, parallel: bool = True) -> DataFrame:

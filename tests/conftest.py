@@ -17,6 +17,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.feedframe.scan.partitions", "4")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

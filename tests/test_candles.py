@@ -59,6 +59,38 @@ ERROR_CASES = [
     ('{"extra":1,"granularity":"Z"}', "unknown_field"),
 ]
 
+GOOD = {"time": "2026-03-02T00:00:00Z", "volume": 1, "complete": True, "ask": B, "bid": B}
+# The second candle of each document is in order; the first one, or what follows the document, is not.
+PAIR_CASES = [
+    (doc({**GOOD, "time": None}, GOOD), "null_field"),
+    (doc({**GOOD, "volume": None}, GOOD), "null_field"),
+    (doc({**GOOD, "complete": None}, GOOD), "null_field"),
+    (doc(None, GOOD), "null_field"),
+    (doc({**GOOD, "ask": {**B, "o": None}}, GOOD), "null_field"),
+    (doc({**GOOD, "bid": {**B, "o": None}}, GOOD), "null_field"),
+    (doc({**GOOD, "volume": 3000000000}, GOOD), "malformed"),
+    (doc({**GOOD, "volume": "3000000000"}, GOOD), "malformed"),
+    (doc(GOOD, GOOD) + " x", "malformed"),
+    (doc(GOOD, GOOD) + "}", "malformed"),
+    (doc(GOOD, GOOD) + doc(GOOD), "malformed"),
+    (doc(GOOD, GOOD) + ',"x":1', "malformed"),
+    (doc({**GOOD, "ask": {**B, "o": ""}}, GOOD), "bad_price"),
+    (doc({**GOOD, "ask": None}, {**GOOD, "volume": 2147483647}), None),
+    (doc(GOOD, GOOD) + " ", None),
+]
+
+
+def test_error_kind_beside_a_good_candle(spark):
+    got = [r.error for r in C.validate(docs_frame(spark, [line for line, _ in PAIR_CASES])).orderBy("doc_id").collect()]
+    assert got == [error for _, error in PAIR_CASES]
+
+
+def test_number_prices_keep_their_text(spark):
+    line = '{"instrument":"\\"o\\": 1.50","candles":[{"bid":{"o": 6.87080,"h":7e0 ,"l":-0.50,"c":"1.0"}}]}'
+    row = C.explode_candles(docs_frame(spark, [line])).first()
+    assert tuple(row.bid) == ("6.87080", "7e0", "-0.50", "1.0") and row.instrument == '"o": 1.50'
+    assert C.validate(docs_frame(spark, [line.replace("6.87080", "06.8")])).first().error == "malformed"
+
 
 def test_flat_csv_lines_of_fixture_documents(spark):
     lines = [c[0] for c in CASES] + [doc(), "{}"]
@@ -195,3 +227,34 @@ def test_time_gaps_count_missing_steps(spark):
     book = C.candle_book_of(docs, files)
     gaps = C.series_gaps(book).collect()
     assert [(g.gap_start.isoformat(), g.missing) for g in gaps] == [("2026-03-02T00:00:10", 3)]
+
+
+def test_ewma_carries_over_days(spark):
+    start = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
+    closes = [float(i * i % 17) for i in range(60)]
+    rows = [("X", "H1", "bid", start + datetime.timedelta(hours=i), c) for i, c in enumerate(closes)]
+    frame = spark.createDataFrame(rows, "instrument string, granularity string, type string, candle_time timestamp, c double")
+    got = [r.ewma for r in C.ewma_by_series(frame, 0.1).orderBy("candle_time").collect()]
+    want = pd.Series(closes).ewm(alpha=0.1, adjust=False).mean()
+    assert got == pytest.approx(want.tolist(), rel=1e-12)
+
+
+def test_days_and_hours_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        frame = spark.sql("SELECT timestamp_seconds(1772413200) AS t")  # 2026-03-02 01:00 UTC
+        row = frame.select(C.utc_day("t").cast("string"), F.unix_seconds(C.utc_floor("t", 3600))).first()
+        assert tuple(row) == ("2026-03-02", 1772413200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_merging_a_file_twice_leaves_one_rejected_line(spark, scratch):
+    lines = [doc({**GOOD, "volume": 5}), "{bad"]
+    files = spark.createDataFrame([(1, datetime.datetime(2026, 3, 2))], "file_id bigint, modified_at timestamp")
+    book = C.CandleBook(spark, f"{scratch}/book")
+    for _ in range(2):
+        book.merge(docs_frame(spark, lines), files, quarantine=f"{scratch}/bad")
+    assert [(r.value, r.error) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("{bad", "malformed")]
+    assert [r.volume for r in book.read().collect()] == [5]

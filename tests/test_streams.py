@@ -2,13 +2,14 @@
 
 import glob
 import os
+import threading
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from feedframe.plans import words as W
-from feedframe.streaming.jobs import TEXT_LINES_SCHEMA, start_word_count, table_stream
-from feedframe.streaming.runner import run_to_end, run_until_idle
+from feedframe.streaming.jobs import TEXT_LINES_SCHEMA, start_candle_stream, start_word_count, table_stream
+from feedframe.streaming.runner import run_to_end, run_until_idle, watch
 from feedframe.streaming.sinks import read_published, read_windowed, windowed_writer
 
 
@@ -68,3 +69,27 @@ def test_stream_totals_match_batch(spark, sf001):
     windows = streams.tick_event_window_totals(spark, sf001).agg(F.sum("quotes")).first()[0]
     timed = ticks.tick_event_windows_of(ticks.tick_lines(spark, sf001)).agg(F.sum("quotes")).first()[0]
     assert windows == timed
+
+
+def test_candle_watch_goes_on_after_a_restart(spark, scratch):
+    good = '{"instrument":"X","candles":[{"bid":{"o":"%d","h":"9","l":"1","c":"2"}}]}'
+    os.makedirs(f"{scratch}/in")
+
+    def land(name, *lines):
+        with open(f"{scratch}/in/.{name}", "w") as f:
+            f.write("".join(line + "\n" for line in lines))
+        os.rename(f"{scratch}/in/.{name}", f"{scratch}/in/{name}")
+
+    def run():
+        watch(start_candle_stream, spark, f"{scratch}/in/*.json", f"{scratch}/out", f"{scratch}/checkpoint", f"{scratch}/bad",
+              poll=1, idle_timeout=4)
+
+    land("1.json", good % 1, "{bad")
+    later = threading.Timer(3, land, ["2.json", good % 2])
+    later.start()
+    run()
+    land("3.json", good % 3, good % 3)
+    run()
+    opens = sorted(r.line.split(",")[6] for r in read_windowed(spark, f"{scratch}/out").collect())
+    assert opens == ["1.0", "2.0", "3.0", "3.0"]
+    assert [(r.value, r.error) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("{bad", "malformed")]

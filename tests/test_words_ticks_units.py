@@ -28,11 +28,11 @@ def test_words_are_letter_runs(spark):
 
 def test_minimal_variant_counts_whole_lines(spark, scratch):
     df = lines(spark, ["a b", "a b", "", "x[^\\p{L}]+y"])
-    run = W.run_word_count(df.select("value"), f"{scratch}/out", W.MINIMAL_DELIMITER)
+    run = W.run_word_count(df.select("value"), f"{scratch}/out", f"{scratch}/metrics", W.MINIMAL_DELIMITER)
     assert dict((r.word, r["count"]) for r in run.counts.collect()) == {"a b": 2, "x": 1, "y": 1}
     assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["a b : 2", "x : 1", "y : 1"]
-    m = run.line_metrics.get
-    assert (m["lines"], m["empty_lines"]) == (4, 1)
+    m = spark.read.parquet(run.metrics).first()
+    assert (m.lines, m.empty_lines) == (4, 1)
 
 
 def test_line_reader_splits_on_any_line_break(spark, scratch):
@@ -122,3 +122,40 @@ def test_sessions_and_late_lines(spark):
     )
     late = T.late_lines_of(one_file, block=2)
     assert sorted((r.line_no, r.lateness_ms) for r in late.collect()) == [(1, 50), (3, 50)]
+
+
+def test_filtered_run_stores_its_metrics(spark, scratch):
+    run = W.run_filtered_word_count(lines(spark, ["red fox", "", "red \U0001F600"]), f"{scratch}/out", f"{scratch}/metrics", "red")
+    assert [tuple(r) for r in run.counts.collect()] == [("red", 2)]
+    m = spark.read.parquet(run.metrics).first().asDict()
+    assert m == {"lines": 3, "empty_lines": 1, "len_sum": 13, "len_min": 0, "len_max": 7, "len_mean": 13 / 3,
+                 "matched_words": 1, "unmatched_words": 1}
+
+
+def test_minute_bars_break_ties_by_line_and_skip_impossible_times(spark, tmp_path):
+    start = 1772409600000  # 2026-03-02 00:00 UTC
+    rows = [f"A/B,x,{start + 5},3,1", f"A/B,x,{start + 1},1,1", f"A/B,x,{start + 1},2,1", f"A/B,x,{start + 5},4,1",
+            "A/B,x,9223372036854775807,9,1", f"A/B,x,{start + 60000},7,1\r", f"A/B,x,{start}\r,8,1", f"A/B,x,{start + 2},NaN,1"]
+    lines(spark, rows).write.parquet(f"{tmp_path}/tick_lines.parquet")
+    got = sorted((r.minute.timestamp() * 1000 - start, *r[3:]) for r in T.tick_minute_ohlc(spark, str(tmp_path)).collect())
+    assert got == [(0, 1.0, 4.0, 1.0, 4.0, 4), (60000, 7.0, 7.0, 7.0, 7.0, 1)]
+
+
+def test_late_lines_need_an_integer_time(spark):
+    df = spark.createDataFrame([(i, "f", i, v) for i, v in enumerate(["a,b,50,1", "a,b,40\r", "a,b,30,1", "a,b,60"])],
+                               "line_id bigint, file_name string, line_no int, value string")
+    assert [(r.line_id, r.lateness_ms) for r in T.late_lines_of(df).collect()] == [(2, 20)]
+
+
+def test_exchange_totals_of_plain_files(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("a", "\ufeffp,X,1,2.9,1\r\np,X,1,oops\n"), ("b", "p,X,1,-1.5\np,y ,1,NaN\n\n")):
+        with open(f"{scratch}/in/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    T.scratch_path(spark, "any")
+    totals = T.run_exchange_totals(read_lines(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/bad")
+    assert {tuple(r) for r in totals.collect()} == {("X", 1), ("y ", 0)}
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["X1", "y 0"]
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect()} == {("p,X,1,oops", "bad_price"), ("", "too_few_fields")}
