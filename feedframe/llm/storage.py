@@ -1,31 +1,21 @@
-"""Reading corpus tables and keeping intermediate results in the shared folder."""
+"""Reading corpus tables and carrying their columns along."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.session import scratch_path
+from feedframe.session import stored
 from feedframe.sources.tables import table_path
 
+__all__ = ["corpus_table", "packed", "stored"]
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*columns) if columns else df
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    This cuts lineage: what follows neither recomputes ``df`` nor loses it
-    with an executor, and joins see its true size.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def packed(docs: DataFrame, *added: str) -> Column:
     """All columns of ``docs`` as one struct ``doc``, whatever their names.
 
