@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.functions.text import is_blank, literal_split, utf16_length, whole_match, words
+from feedframe.functions.text import literal_split, whole_match, words
 
 
 def tokenize_words(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
