@@ -200,45 +200,54 @@ def candle_book_of(docs: DataFrame, files: DataFrame) -> DataFrame:
     return merge_book(book_rows(flat)).select(*BOOK_COLUMNS)
 
 
+BOOK_TYPE = (
+    "instrument string, granularity string, candle_time timestamp, type string, volume int, complete boolean, "
+    "o double, h double, l double, c double, doc_id bigint, "
+    "_arrival struct<complete:boolean,modified_at:timestamp,file_id:bigint,line_no:int,candle_index:int>"
+)
+#: Files that a day of the book may have.
+FILES_PER_DAY = 8
+
+
 class CandleBook:
     """A persistent candle book in a folder, updated by merging new lines.
 
-    Every merge writes a complete new version ``v=<n>`` next to the old one;
-    readers take the highest version that finished (has ``_SUCCESS``), so a
-    crash mid-merge leaves the previous version in place. Merging lines that
-    were already applied leaves the content unchanged.
+    The book is kept by UTC day. A merge reads and writes only the days that
+    its candles fall on, as ``v=<n>/day=<date>`` next to the older versions of
+    these days; readers take each day from the highest version that finished
+    (has ``_SUCCESS``), so a crash mid-merge leaves the book as it was. Merging
+    lines that were already applied leaves the content unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    def _names(self, path: str, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names under ``path`` that begin with it."""
+        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [x.getPath().getName() for x in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
     def versions(self) -> list[int]:
-        fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                done.append(int(name[2:]))
-        return sorted(done)
-
-    def _read_version(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={version:06d}")
+        return [int(v) for v in self._names(self.path, "v=") if self._names(f"{self.path}/v={v}", "_SUCCESS")]
+
+    def days(self) -> dict[str, str]:
+        """The folder that holds each day's current candles."""
+        return {
+            day: f"{self.path}/v={version:06d}/day={day}"
+            for version in self.versions() for day in self._names(f"{self.path}/v={version:06d}", "day=")}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], BOOK_TYPE)
+        return self.spark.read.schema(BOOK_TYPE).parquet(*folders)
 
     def read(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+        if not self.versions():
             raise FileNotFoundError(f"no candle book at {self.path}")
-        return self._read_version(versions[-1]).select(*BOOK_COLUMNS)
+        return self._read(list(self.days().values())).select(*BOOK_COLUMNS)
 
     def merge(self, docs: DataFrame, files: DataFrame, quarantine: str | None = None) -> int:
         """Merge new candle lines; returns the new version number.
@@ -251,13 +260,13 @@ class CandleBook:
             (rejected.select("doc_id", "file_id", "value", "error").repartition("file_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(quarantine))
         rows = book_rows(flat)
-        versions = self.versions()
-        if versions:
-            rows = self._read_version(versions[-1]).unionByName(rows)
-        nxt = (versions[-1] + 1) if versions else 1
-        merged = merge_book(rows).repartition(*BOOK_KEY[:2])
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt:06d}")
-        return nxt
+        touched = {str(r.day) for r in rows.select(utc_day("candle_time").alias("day")).distinct().collect()}
+        current = self._read([folder for day, folder in self.days().items() if day in touched])
+        version = max(self.versions(), default=0) + 1
+        merged = merge_book(current.unionByName(rows)).withColumn("day", utc_day("candle_time"))
+        part = F.pmod(F.hash("instrument", "granularity"), F.lit(FILES_PER_DAY))
+        merged.repartition("day", part).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/v={version:06d}")
+        return version
 
 
 def utc_day(time: str) -> Column:

@@ -258,3 +258,22 @@ def test_merging_a_file_twice_leaves_one_rejected_line(spark, scratch):
         book.merge(docs_frame(spark, lines), files, quarantine=f"{scratch}/bad")
     assert [(r.value, r.error) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("{bad", "malformed")]
     assert [r.volume for r in book.read().collect()] == [5]
+
+
+def test_a_merge_touches_only_its_days(spark, scratch):
+    def candles(day, close):
+        return docs_frame(spark, [doc({**GOOD, "time": f"2026-03-0{day}T00:00:00Z", "ask": {**B, "c": close}})])
+
+    def arrived(hour):
+        return spark.createDataFrame([(1, datetime.datetime(2026, 3, 5, hour))], "file_id bigint, modified_at timestamp")
+
+    book = C.CandleBook(spark, f"{scratch}/book")
+    book.merge(candles(2, "3"), arrived(1))
+    book.merge(candles(3, "3"), arrived(2))
+    before = book.days()
+    book.merge(candles(3, "4"), arrived(3))
+    after = book.days()
+    assert before["2026-03-02"] == after["2026-03-02"] and before["2026-03-03"] != after["2026-03-03"]
+    assert sorted((r.candle_time.day, r.c) for r in book.read().collect()) == [(2, 3.0), (3, 4.0)]
+    book.merge(docs_frame(spark, ["{bad"]), arrived(4))
+    assert book.days() == after
