@@ -294,37 +294,44 @@ def candle_volumes(book: DataFrame) -> DataFrame:
     )
 
 
-def ewma_by_series(rows: DataFrame, alpha: float) -> DataFrame:
+#: Candle steps in one piece of a series.
+STEPS_AT_ONCE = 4096
+
+
+def ewma_by_series(rows: DataFrame, alpha: float, steps: int = STEPS_AT_ONCE) -> DataFrame:
     """Exponentially weighted average of ``c`` along each series.
 
     ``ewma_1 = c_1`` and ``ewma_k = alpha * c_k + (1 - alpha) * ewma_(k-1)``.
-    A long series is cut into UTC days. Each day is averaged by itself from 0;
-    then the value that a day starts from is carried from day to day, one row
-    for each, and fades by ``1 - alpha`` with every candle.
+    A long series is cut into pieces of ``steps`` candle steps. Each piece is
+    averaged by itself from 0; then the value that a piece starts from is carried
+    from piece to piece and fades by ``1 - alpha`` with every candle.
     """
-    day = [*SERIES, "day"]
+    fade = F.lit(1 - alpha)
+    piece = [*SERIES, "piece"]
 
-    def within_day(pdf: pd.DataFrame) -> pd.DataFrame:
+    def within_piece(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("candle_time").reset_index(drop=True)
         from_zero = pd.concat([pd.Series([0.0]), pdf["c"]]).ewm(alpha=alpha, adjust=False).mean()
         return pdf.assign(place=pdf.index + 1, own=from_zero.to_numpy()[1:])
 
-    def across_days(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("day").reset_index(drop=True)
-        start = [pdf["first"][0]] if len(pdf) else []
-        for own, n in zip(pdf["last"][:-1], pdf["n"][:-1]):
-            start.append(own + (1 - alpha) ** n * start[-1])
-        return pdf[day].assign(start=start)
+    def carry(done: Column, x: Column) -> Column:
+        start = F.struct(x["piece"].alias("piece"), done["next"].alias("start"))
+        return F.struct(
+            (x["last"] + F.pow(fade, x["n"]) * done["next"]).alias("next"), F.concat(done["starts"], F.array(start)).alias("starts"))
 
-    keys = "instrument string, granularity string, type string, day date"
+    length = F.coalesce(step_seconds(F.col("granularity")), F.lit(86400)) * F.lit(steps).cast("long")
     own = stored(
-        rows.select(*SERIES, utc_day("candle_time").alias("day"), "candle_time", "c").groupBy(*day)
-        .applyInPandas(within_day, f"{keys}, candle_time timestamp, c double, place long, own double"), "daily_averages")
-    days = own.groupBy(*day).agg(
+        rows.select(*SERIES, F.floor(F.unix_seconds("candle_time") / length).alias("piece"), "candle_time", "c").groupBy(*piece)
+        .applyInPandas(within_piece, "instrument string, granularity string, type string, piece long, "
+                       "candle_time timestamp, c double, place long, own double"), "piece_averages")
+    pieces = own.groupBy(*piece).agg(
         F.min_by("c", "place").alias("first"), F.max_by("own", "place").alias("last"), F.max("place").alias("n"))
-    starts = days.groupBy(*SERIES).applyInPandas(across_days, f"{keys}, start double")
-    faded = F.pow(F.lit(1 - alpha), F.col("place")) * F.col("start")
-    return own.join(starts, day).select(*SERIES, "candle_time", (F.col("own") + faded).alias("ewma"))
+    in_order = pieces.groupBy(*SERIES).agg(F.array_sort(F.collect_list(F.struct("piece", "first", "last", "n"))).alias("pieces"))
+    none = F.array().cast("array<struct<piece:bigint,start:double>>")
+    starts = in_order.select(*SERIES, F.inline(F.aggregate(
+        "pieces", F.struct(F.get("pieces", F.lit(0))["first"].alias("next"), none.alias("starts")), carry, lambda done: done["starts"])))
+    faded = F.pow(fade, F.col("place")) * F.col("start")
+    return own.join(starts, piece).select(*SERIES, "candle_time", (F.col("own") + faded).alias("ewma"))
 
 
 # ---------------------------------------------------------------- queries

@@ -229,12 +229,12 @@ def test_time_gaps_count_missing_steps(spark):
     assert [(g.gap_start.isoformat(), g.missing) for g in gaps] == [("2026-03-02T00:00:10", 3)]
 
 
-def test_ewma_carries_over_days(spark):
+def test_ewma_carries_over_pieces(spark):
     start = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
     closes = [float(i * i % 17) for i in range(60)]
     rows = [("X", "H1", "bid", start + datetime.timedelta(hours=i), c) for i, c in enumerate(closes)]
     frame = spark.createDataFrame(rows, "instrument string, granularity string, type string, candle_time timestamp, c double")
-    got = [r.ewma for r in C.ewma_by_series(frame, 0.1).orderBy("candle_time").collect()]
+    got = [r.ewma for r in C.ewma_by_series(frame, 0.1, steps=7).orderBy("candle_time").collect()]
     want = pd.Series(closes).ewm(alpha=0.1, adjust=False).mean()
     assert got == pytest.approx(want.tolist(), rel=1e-12)
 
