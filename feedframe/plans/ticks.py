@@ -13,12 +13,14 @@ per-minute summaries for sessions, fixed-size line blocks for lateness.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedframe.functions.ticks import (
+    CONTROLS_AND_SPACE,
     epoch_ms,
     field,
     fields,
@@ -105,6 +107,63 @@ def usable_quotes(lines: DataFrame) -> DataFrame:
     return out.drop("_fields").withColumn("quote_time", F.timestamp_millis("quote_ms"))
 
 
+def clean_quotes(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields, and the ``reason`` if it is no quote.
+
+    Spaces, control characters and byte-order marks around a field are removed and
+    exchange names lower-cased, so that one quote has one spelling.
+    """
+    parts = F.transform(fields(F.col("value")), lambda x: F.btrim(x, F.lit(CONTROLS_AND_SPACE + "\ufeff")))
+    split = with_columns_once(lines, {"_parts": parts})
+    read = with_columns_once(split, {
+        "pair": field(F.col("_parts"), 0),
+        "exchange": F.translate(field(F.col("_parts"), 1), string.ascii_uppercase, string.ascii_lowercase),
+        "quote_ms": quote_ms(field(F.col("_parts"), 2)),
+        "ask": finite_number(field(F.col("_parts"), 3)),
+        "bid": finite_number(field(F.col("_parts"), 4)),
+        "_n": F.size("_parts"),
+    })
+    reason = (
+        F.when(F.col("_n") < 4, F.lit("too_few_fields"))
+        .when(F.col("quote_ms").isNull(), F.lit("bad_time"))
+        .when(F.col("ask").isNull(), F.lit("bad_price"))
+    )
+    return read.withColumn("reason", reason).drop("_parts", "_n")
+
+
+def load_quotes(lines: DataFrame, table: str, quarantine: str) -> None:
+    """Write each distinct quote once into ``table``, divided by UTC day; other lines go to ``quarantine``.
+
+    A load replaces the days that its lines fall on, so it should bring them whole;
+    loading the same lines again changes nothing.
+    """
+    read = clean_quotes(lines)
+    read.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason").write.mode("overwrite").parquet(quarantine)
+    quotes = read.filter(F.col("reason").isNull()).groupBy("pair", "exchange", "quote_ms", "ask", "bid").agg(
+        F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("copies"))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("quote_ms") / 86400000).cast("int"))
+    (quotes.withColumn("day", day).repartition("day", "pair").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+
+
+def arbitrage_of(quotes: DataFrame) -> DataFrame:
+    """Minutes in which one exchange's last ask of a pair is below another's last bid.
+
+    Each exchange is reduced to its latest quote of the minute before exchanges meet.
+    """
+    sound = quotes.filter((F.col("ask") > 0) & (F.col("bid") <= F.col("ask")))
+    minute = F.timestamp_seconds(F.floor(F.col("quote_ms") / 60000) * 60).alias("minute")
+    last = sound.groupBy("pair", "exchange", minute).agg(
+        F.max_by(F.struct("ask", "bid"), F.struct(F.col("quote_ms"), -F.col("ask"), F.col("bid"))).alias("q"))
+    best = last.groupBy("pair", "minute").agg(
+        F.min(F.struct(F.col("q.ask").alias("price"), F.col("exchange"))).alias("buy"),
+        F.min(F.struct((-F.col("q.bid")).alias("price"), F.col("exchange"))).alias("sell"))
+    ask, bid = F.col("buy.price"), -F.col("sell.price")
+    return best.filter(bid > ask).select(
+        "pair", "minute", F.col("buy.exchange").alias("buy_exchange"), ask.alias("ask"),
+        F.col("sell.exchange").alias("sell_exchange"), bid.alias("bid"), ((bid - ask) / ask).alias("margin"))
+
+
 def exchange_totals_of(lines: DataFrame, wrap32: bool = False) -> DataFrame:
     return sum_per_key(parse_ticks(lines), "exchange", "price", "total", wrap32=wrap32)
 
@@ -292,6 +351,20 @@ def tick_minute_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def quote_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all quote lines into a table by day and read it back."""
+    table = scratch_path(spark, "quote_table")
+    load_quotes(tick_lines(spark, tables_dir), table, scratch_path(spark, "quote_table_rejected"))
+    schema = "pair string, exchange string, quote_ms bigint, ask double, bid double, line_id bigint, copies bigint, day date"
+    return spark.read.schema(schema).parquet(table).select(
+        "line_id", "day", "pair", "exchange", "quote_ms", "ask", "bid", "copies")
+
+
+def cross_exchange_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    quotes = clean_quotes(tick_lines(spark, tables_dir, "value"))
+    return arbitrage_of(quotes.filter(F.col("reason").isNull()))
+
+
 def tick_spread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     quotes = usable_quotes(tick_lines(spark, tables_dir, "line_id", "value")).filter(F.col("bid").isNotNull())
     return quotes.groupBy("exchange").agg(

@@ -17,7 +17,7 @@ from feedframe.operators.keyed import count_per_element
 from feedframe.operators.metrics import line_metrics, match_metrics
 from feedframe.operators.ranking import exclusive_running_sum, expand_runs, top_k, top_k_per_group
 from feedframe.operators.text import filter_key_regex, filter_non_empty, split_literal, tokenize_words
-from feedframe.session import scratch_path
+from feedframe.session import scratch_path, stored
 from feedframe.sources.tables import TEXT_LINES, read_table
 from feedframe.sources.text import read_lines, write_lines
 
@@ -187,6 +187,16 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words_by_file(text_lines(spark, tables_dir, "file_name", "value"))
 
 
+def word_file_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How characteristic each word is of each file: its share of the file times the log of its rarity among files."""
+    counts = stored(count_words_by_file(text_lines(spark, tables_dir, "file_name", "value")), "words_by_file")
+    sizes = stored(counts.groupBy("file_name").agg(F.sum("count").alias("size")), "file_sizes")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    tf, idf = F.col("count") / F.col("size"), F.log(F.lit(sizes.count()) / F.col("files"))
+    return counts.join(sizes, "file_name").join(spread, "word").select(
+        "file_name", "word", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))
+
+
 def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = count_words_by_file(text_lines(spark, tables_dir, "file_name", "value"))
     return per_file.groupBy("word").agg(

@@ -159,3 +159,33 @@ def test_exchange_totals_of_plain_files(spark, scratch):
     assert {tuple(r) for r in totals.collect()} == {("X", 1), ("y ", 0)}
     assert sorted(r.value for r in spark.read.text(f"{scratch}/out").collect()) == ["X1", "y 0"]
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/bad").collect()} == {("p,X,1,oops", "bad_price"), ("", "too_few_fields")}
+
+
+def test_quote_table_has_each_quote_once(spark, tmp_path):
+    start = 1772409600000  # 2026-03-02 00:00 UTC
+    rows = [f"\ufeffA/B,X ,{start},1.50,1", f"A/B,x,{start} ,1.5,1.0,src=1\r", f"A/B,x,{start},1.5,n/a", f"A/B,x,{start},1.5",
+            f"A/B,x,{start - 1},2,1", "A/B,x,9223372036854775807,2,1", f"A/B,x,{start},NaN,1", "A/B,x,1"]
+    lines(spark, rows).write.parquet(f"{tmp_path}/tick_lines.parquet")
+    got = {(r.line_id, str(r.day), r.exchange, r.ask, r.bid, r.copies) for r in T.quote_table_load(spark, str(tmp_path)).collect()}
+    assert got == {(0, "2026-03-02", "x", 1.5, 1.0, 2), (2, "2026-03-02", "x", 1.5, None, 2), (4, "2026-03-01", "x", 2.0, 1.0, 1)}
+    table, bad = f"{tmp_path}/table", f"{tmp_path}/bad"
+    for _ in range(2):
+        T.load_quotes(lines(spark, rows), table, bad)
+    assert spark.read.parquet(table).count() == 3
+    assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["bad_price", "bad_time", "too_few_fields"]
+
+
+def test_arbitrage_uses_each_exchanges_last_quote(spark, tmp_path):
+    rows = ["A/B,x,1000,10,9", "A/B,x,2000,12,11", "A/B,y,1500,10,9.5", "A/B,Z,1600,10,9", "A/B,y,61000,10,9", "A/B,x,61000,10,10",
+            "A/B,w,1700,5,6"]
+    lines(spark, rows).write.parquet(f"{tmp_path}/tick_lines.parquet")
+    got = [(r.minute.timestamp(), *r[2:]) for r in T.cross_exchange_arbitrage(spark, str(tmp_path)).collect()]
+    assert got == [(0.0, "y", 10.0, "x", 11.0, 0.1)]
+
+
+def test_words_of_all_files_weigh_nothing(spark, tmp_path):
+    import math
+
+    lines(spark, ["red fox", "red", "", "red"]).write.parquet(f"{tmp_path}/text_lines.parquet")
+    got = {(r.file_name, r.word): (r.tf, r.tfidf) for r in W.word_file_tfidf(spark, str(tmp_path)).collect()}
+    assert got == {("f0", "red"): (0.5, 0.0), ("f0", "fox"): (0.5, 0.5 * math.log(2)), ("f1", "red"): (1.0, 0.0)}
