@@ -33,7 +33,7 @@ VALUES = 96
 INDEXED = 24
 CHUNK = 3
 #: Signatures of linked documents differ in up to 46 % of their values: in a quarter on average, and
-#: in more than this for one pair of a million at the least similarity that links.
+#: in more than this for three pairs of a million at the least similarity that links.
 MAX_DISTANCE = 44
 #: Members of a group that are compared at once.
 BLOCK = 1024
