@@ -4,14 +4,19 @@ Each rule is evaluated once per document. The ledger stores what was measured
 and one bit per failed rule, so a new policy (a set of rules that reject) or
 the effect of a single rule comes from bitwise operations on the ledger,
 without reading the texts again.
+
+Insults differ by language, so besides a short English list the rules use word
+stems that labelled toxic documents have far more often than others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.storage import corpus_table, packed
+from feedframe.llm.storage import corpus_table, has_table, packed
 from feedframe.operators.once import with_columns_once
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,7 +27,16 @@ WINDOW = 8
 #: Words that insult; a document that uses many of them is rejected.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_insults")
+#: The first four letters of every word that has as many.
+STEM = r"(\p{L}{4})\p{L}*+"
+#: Labelled documents from which toxic stems are learned, about.
+LABELLED = 20_000
+#: Stems that are kept at most, the most frequent ones.
+STEMS = 1_000
+#: A toxic stem is in one of so many toxic documents at least, and so many times as often as in others.
+ONE_OF, TIMES = 100, 6
+
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_insults", "n_toxic_stems")
 
 #: Each rule by name: the condition on the measures under which a document fails it. Its place is its bit.
 RULES: dict[str, str] = {
@@ -32,13 +46,15 @@ RULES: dict[str, str] = {
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "long_words": "word_chars > 40 * n_words",
     "insults": "n_insults >= 2 AND 500 * n_insults >= n_words",
+    "toxic_stems": "n_toxic_stems >= 2 AND 100 * n_toxic_stems >= n_words",
 }
 
 #: Versions of the policy: the rules that reject a document.
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_words"),
     "v1": ("few_words", "repeated_words", "symbols", "repeated_lines", "long_words"),
-    "v2": tuple(RULES),
+    "v2": ("few_words", "repeated_words", "symbols", "repeated_lines", "long_words", "insults"),
+    "v3": tuple(RULES),
 }
 
 
@@ -84,12 +100,47 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+def _stems(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(STEM), F.lit(1))
+
+
+def learn_toxic_stems(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, text: str = "text") -> list[str]:
+    """Word stems that mark toxic documents, learned from ``labels`` (``doc_id, toxic``).
+
+    About ``labelled`` documents, spread evenly over all labelled ones, are
+    read. Labels without a value do not count; without toxic documents, or
+    without others, there are no stems.
+    """
+    judged = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
+        F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
+    n, toxic = judged.agg(F.count("*"), F.sum("toxic")).first()
+    if not toxic or toxic == n:
+        return []
+    share = min(1.0, labelled / n)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    texts = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(judged.where(place < share)), "doc_id")
+    found = texts.select("toxic", F.explode(F.array_distinct(_stems(F.col("text")))).alias("stem")).groupBy("stem").agg(
+        F.sum("toxic").alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
+    marks = found.where(
+        (F.col("bad") >= max(3.0, share * toxic / ONE_OF))
+        & (F.col("bad") / toxic >= TIMES * (F.col("good") + 1) / (n - toxic)))
+    return [r.stem for r in marks.orderBy(F.desc("bad"), "stem").limit(STEMS).collect()]
+
+
+def toxic_stems_of(spark: SparkSession, docs: DataFrame, tables_dir: str) -> list[str]:
+    """The stems learned from the folder's table ``labels``; none if it has no such table."""
+    if not has_table(spark, tables_dir, "labels"):
+        return []
+    return learn_toxic_stems(docs, corpus_table(spark, tables_dir, "labels", "doc_id", "toxic"))
+
+
+def measure(docs: DataFrame, text: str = "text", toxic_stems: Sequence[str] = ()) -> DataFrame:
     """Add the measures of every whole text; a null text has no words.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_lines`` (with a word), ``n_dup_lines`` (those equal to an earlier one),
-    ``n_repeat_words`` and ``n_insults``.
+    ``n_repeat_words``, ``n_insults`` and ``n_toxic_stems`` (words that begin
+    with one of ``toxic_stems``).
     """
     body = F.coalesce(F.col(text), F.lit(""))
     split = with_columns_once(docs, {
@@ -105,15 +156,16 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": _repeated_words(F.col("_words")),
         "n_insults": F.regexp_count(body, F.lit(insult)),
+        "n_toxic_stems": F.size(F.filter(_stems(body), lambda stem: stem.isin(*toxic_stems))) if toxic_stems else F.lit(0),
     }
     return with_columns_once(split, {k: v.cast("long") for k, v in counted.items()}).drop("_words", "_lines")
 
 
-def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
+def ledger(docs: DataFrame, text: str = "text", toxic_stems: Sequence[str] = ()) -> DataFrame:
     """Add the measures and ``failed``, the bits of the rules that each document fails."""
     bits = sum((F.when(F.expr(fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, fails in enumerate(RULES.values())),
                F.lit(0).cast("long"))
-    return measure(docs, text).withColumn("failed", bits)
+    return measure(docs, text, toxic_stems).withColumn("failed", bits)
 
 
 def passes(policy: str) -> Column:
@@ -135,15 +187,16 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
     return sums.select(F.inline("rules"))
 
 
-def keep_good(docs: DataFrame, policy: str = "v2", text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = "v3", text: str = "text", toxic_stems: Sequence[str] = ()) -> DataFrame:
     """The documents that pass the policy, with the columns they came with."""
     rows = docs.select(packed(docs), F.col(text).alias("text"))
-    return ledger(rows).where(passes(policy)).select("doc.*")
+    return ledger(rows, toxic_stems=toxic_stems).where(passes(policy)).select("doc.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures, failed rules and verdict for every document of the corpus."""
-    entries = ledger(corpus_table(spark, tables_dir, "documents", "doc_id", "text"))
+    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text")
+    entries = ledger(docs, toxic_stems=toxic_stems_of(spark, docs, tables_dir))
     return entries.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (~passes("base")).alias("base_failed"), passes("v2").alias("kept"), "n_lines", "n_insults", "failed")
+        (~passes("base")).alias("base_failed"), passes("v3").alias("kept"), "n_lines", "n_insults", "n_toxic_stems", "failed")

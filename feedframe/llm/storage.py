@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedframe.session import stored
 from feedframe.sources.tables import table_path
 
-__all__ = ["corpus_table", "packed", "stored"]
+__all__ = ["corpus_table", "has_table", "packed", "stored"]
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
@@ -16,6 +16,11 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str, *columns: str)
     return df.select(*columns) if columns else df
 
 
+def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def packed(docs: DataFrame, *added: str) -> Column:
     """All columns of ``docs`` as one struct ``doc``, whatever their names.
 

@@ -40,6 +40,23 @@ def test_rules_keep_clean_text_and_extra_columns(spark):
     assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, clean, 5)]
 
 
+def test_toxic_stems_are_learned_from_labels(spark):
+    # Names, insults and labels are made up for the test.
+    def text(i, toxic):
+        return " ".join(f"{chr(97 + (i + k) % 26) * 4}ing" for k in range(24)) + (" Grumpfel, grumpfeln!" if toxic else "")
+
+    docs = spark.createDataFrame([(i, text(i, i % 3 == 0) if i else None) for i in range(60)], "doc_id bigint, text string")
+    marks = [(i, int(i % 3 == 0), 1) for i in range(40)]
+    labels = spark.createDataFrame([*marks, *marks, (None, 1, 1), (50, None, 1), (999, 0, 1)], "doc_id bigint, toxic int, text int")
+    stems = quality_rules.learn_toxic_stems(docs, labels)
+    assert stems == ["grum"]
+    failed = quality_rules.ledger(docs, toxic_stems=stems).where("n_toxic_stems = 2")
+    assert {r.doc_id for r in failed.collect()} == {i for i in range(1, 60) if i % 3 == 0}
+    assert {r.doc_id for r in quality_rules.keep_good(docs, toxic_stems=stems).collect()} == {i for i in range(60) if i % 3}
+    assert quality_rules.learn_toxic_stems(docs, labels.limit(0)) == []
+    assert quality_rules.learn_toxic_stems(docs.limit(0), labels) == []
+
+
 def test_shared_lines_stay_in_the_first_document(spark):
     def key(line):
         return lower(line.strip(" \t\n\x0b\x0c\r"))
