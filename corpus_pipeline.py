@@ -14,8 +14,8 @@ from feedframe.llm.storage import corpus_table, stored
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.keep_good(docs)
+    """Documents that pass the quality rules; what is toxic is learned from ``labels``."""
+    return quality_rules.keep_good(docs, toxic_stems=quality_rules.toxic_stems_of(spark, docs, tables_dir))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
