@@ -200,6 +200,32 @@ def candle_book_of(docs: DataFrame, files: DataFrame) -> DataFrame:
     return merge_book(book_rows(flat)).select(*BOOK_COLUMNS)
 
 
+def candle_versions(flat: DataFrame) -> DataFrame:
+    """What each arrival time brought for each candle: the row that the book would take from it.
+
+    ``flat`` has ``arrival_time, file_name, line_no, candle_index`` besides the flat candles.
+    """
+    rows = flat.filter(F.col("type") != "").withColumn("candle_time", iso_instant(F.col("time")))
+    place = F.struct("complete", "arrival_time", "file_name", "line_no", "candle_index")
+    return rows.filter(F.col("candle_time").isNotNull()).groupBy(*BOOK_KEY, "arrival_time").agg(
+        F.max(F.struct(place.alias("place"), F.struct("volume", "complete", *PRICE_KEYS).alias("row"))).alias("version"))
+
+
+def book_history(versions: DataFrame) -> DataFrame:
+    """Every state of each candle in the book with the period ``valid_from`` to ``valid_to`` in which it held.
+
+    The state at a time is the best version that had arrived by then, so a
+    version read late takes its place in the past. Arrivals that change nothing
+    start no period; the current state has no ``valid_to``.
+    """
+    by_arrival = versions.groupBy(*BOOK_KEY, "arrival_time").agg(F.max("version").alias("version"))
+    w = Window.partitionBy(*BOOK_KEY).orderBy("arrival_time")
+    held = by_arrival.select(*BOOK_KEY, "arrival_time", F.max("version").over(w)["row"].alias("row"))
+    changed = held.withColumn("before", F.lag("row").over(w)).filter(~F.col("row").eqNullSafe(F.col("before")))
+    return changed.select(
+        *BOOK_KEY, F.col("arrival_time").alias("valid_from"), F.lead("arrival_time").over(w).alias("valid_to"), "row.*")
+
+
 BOOK_TYPE = (
     "instrument string, granularity string, candle_time timestamp, type string, volume int, complete boolean, "
     "o double, h double, l double, c double, doc_id bigint, "
@@ -294,6 +320,36 @@ def candle_volumes(book: DataFrame) -> DataFrame:
     )
 
 
+def close_returns(rows: DataFrame) -> DataFrame:
+    """Close-to-close return of each candle against the one before it in its series, and that one's time."""
+    w = series_window()
+    prev = F.lag("c").over(w)
+    return rows.select(
+        *SERIES, "candle_time", "c", F.when(prev.isNotNull() & (prev != 0), F.col("c") / prev - 1).alias("ret"),
+        F.lag("candle_time").over(w).alias("previous_time"),
+    )
+
+
+def return_correlations(returns: DataFrame, at_least: int = 3) -> DataFrame:
+    """Pearson correlation of the returns that two instruments have over the same periods.
+
+    Instruments meet by granularity, side and period, where each has one
+    return; the sums of every two are combined before they are shuffled.
+    """
+    period = ["granularity", "type", "previous_time", "candle_time"]
+    usable = returns.filter(F.abs("ret") < float("inf")).select(*period, "instrument", "ret")
+    a = usable.withColumnsRenamed({"instrument": "instrument_a", "ret": "x"})
+    b = usable.withColumnsRenamed({"instrument": "instrument_b", "ret": "y"})
+    sums = a.join(b, period).filter(F.col("instrument_a") < F.col("instrument_b")).groupBy(
+        "granularity", "type", "instrument_a", "instrument_b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("xy"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varied"))
+    corr = F.try_divide(F.try_divide(F.col("xy"), F.col("sx")), F.col("sy"))
+    return sums.filter(F.col("n") >= at_least).select(
+        "granularity", "type", "instrument_a", "instrument_b", "n",
+        F.when(F.col("varied") & corr.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))).alias("corr"))
+
+
 #: Candle steps in one piece of a series.
 STEPS_AT_ONCE = 4096
 
@@ -471,12 +527,11 @@ def candle_time_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candle_close_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = complete_book(spark, tables_dir)
-    prev = F.lag("c").over(series_window())
-    return rows.select(
-        *SERIES, "candle_time", "c",
-        F.when(prev.isNotNull() & (prev != 0), F.col("c") / prev - 1).alias("ret"),
-    )
+    return close_returns(complete_book(spark, tables_dir)).drop("previous_time")
+
+
+def instrument_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return return_correlations(stored(close_returns(complete_book(spark, tables_dir)), "close_returns"))
 
 
 def candle_moving_average(spark: SparkSession, tables_dir: str, length: int = 20) -> DataFrame:

@@ -16,8 +16,10 @@ from feedframe.streaming.jobs import (
     TEXT_LINES_SCHEMA,
     TICK_LINES_SCHEMA,
     read_exchange_totals,
+    read_tick_sessions,
     read_window_totals,
     start_exchange_totals,
+    start_tick_sessions,
     start_tick_window_totals,
     start_word_count,
     table_stream,
@@ -44,6 +46,13 @@ def exchange_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_exchange_totals(spark, f"{root}/partials")
 
 
+def tick_session_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "tick_session_stream")
+    lines = table_stream(spark, glob_of(table_path(tables_dir, TICK_LINES)), TICK_LINES_SCHEMA)
+    run_to_end(start_tick_sessions(lines, f"{root}/minutes", f"{root}/checkpoint", available_now=True))
+    return read_tick_sessions(spark, f"{root}/minutes")
+
+
 def tick_event_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "tick_event_window_totals")
     lines = table_stream(spark, glob_of(table_path(tables_dir, TICK_LINES)), TICK_LINES_SCHEMA)

@@ -187,6 +187,13 @@ def run_exchange_totals(lines: DataFrame, output: str, quarantine: str) -> DataF
     return totals
 
 
+def activity_by_minute(quotes: DataFrame, key: str = "exchange") -> DataFrame:
+    """First and last quote time and number of quotes of each (key, minute)."""
+    return quotes.groupBy(key, F.floor(F.col("quote_ms") / 60000).alias("_minute")).agg(
+        F.min("quote_ms").alias("_first"), F.max("quote_ms").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+
+
 def sessions_of(quotes: DataFrame, key: str = "exchange", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Activity sessions per ``key``: a new one starts after a gap of ``gap_seconds`` or more.
 
@@ -195,11 +202,13 @@ def sessions_of(quotes: DataFrame, key: str = "exchange", gap_seconds: int = SES
     busy minutes; the ordered window then runs over at most one row per
     minute per key, however many quotes there are.
     """
+    return sessions_of_minutes(activity_by_minute(quotes, key), key, gap_seconds)
+
+
+def sessions_of_minutes(per_minute: DataFrame, key: str = "exchange", gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions of quotes that :func:`activity_by_minute` has summarised."""
     if gap_seconds < 60:
         raise ValueError("gap_seconds must be at least one minute")
-    per_minute = quotes.groupBy(key, F.floor(F.col("quote_ms") / 60000).alias("_minute")).agg(
-        F.min("quote_ms").alias("_first"), F.max("quote_ms").alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
     w = Window.partitionBy(key).orderBy("_minute")
     flagged = per_minute.withColumn(
         "_new",
