@@ -277,3 +277,16 @@ def test_a_merge_touches_only_its_days(spark, scratch):
     assert sorted((r.candle_time.day, r.c) for r in book.read().collect()) == [(2, 3.0), (3, 4.0)]
     book.merge(docs_frame(spark, ["{bad"]), arrived(4))
     assert book.days() == after
+
+
+def test_return_correlation_of_shared_periods(spark):
+    from feedframe.plans.candles import return_correlations
+
+    series = {"A": [0.1, 0.2, 0.3, 0.4], "B": [0.2, 0.4, 0.6, 0.8], "C": [0.3, 0.2, 0.1, None], "D": [0.5] * 4, "E": [0.1, 0.2]}
+    rows = [(name, "M1", "bid", i, i + 1, ret) for name, rets in series.items() for i, ret in enumerate(rets)]
+    rows.append(("E", "M1", "bid", 1, 3, 0.7))  # ends with the others' third period but starts earlier
+    returns = spark.createDataFrame(
+        rows, "instrument string, granularity string, type string, previous_time int, candle_time int, ret double")
+    got = {(r.instrument_a, r.instrument_b): (r.n, r["corr"] and round(r["corr"], 9)) for r in return_correlations(returns).collect()}
+    assert got == {("A", "B"): (4, 1.0), ("A", "C"): (3, -1.0), ("B", "C"): (3, -1.0), ("A", "D"): (4, None), ("B", "D"): (4, None),
+                   ("C", "D"): (3, None)}

@@ -8,7 +8,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedframe.plans import words as W
-from feedframe.streaming.jobs import TEXT_LINES_SCHEMA, start_candle_stream, start_word_count, table_stream
+from feedframe.plans.candles import book_history
+from feedframe.streaming.jobs import (
+    TEXT_LINES_SCHEMA, TICK_LINES_SCHEMA, read_tick_sessions, start_candle_stream, start_tick_sessions, start_word_count,
+    table_stream)
 from feedframe.streaming.runner import run_to_end, run_until_idle, watch
 from feedframe.streaming.sinks import read_published, read_windowed, windowed_writer
 
@@ -93,3 +96,36 @@ def test_candle_watch_goes_on_after_a_restart(spark, scratch):
     opens = sorted(r.line.split(",")[6] for r in read_windowed(spark, f"{scratch}/out").collect())
     assert opens == ["1.0", "2.0", "3.0", "3.0"]
     assert [(r.value, r.error) for r in spark.read.parquet(f"{scratch}/bad").collect()] == [("{bad", "malformed")]
+
+
+def test_sessions_join_across_a_restart(spark, scratch):
+    def land(name, *minutes):
+        rows = [(m, "f", m, f"A/B,x,{m * 60000},1.5,1.4") for m in minutes]
+        spark.createDataFrame([*rows, (99, "f", 99, "A/B,x,soon,1.5")], TICK_LINES_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+
+    def run():
+        stream = table_stream(spark, f"{scratch}/in/*/*.parquet", TICK_LINES_SCHEMA)
+        run_to_end(start_tick_sessions(stream, f"{scratch}/minutes", f"{scratch}/ckpt", available_now=True))
+        found = read_tick_sessions(spark, f"{scratch}/minutes").orderBy("session_start").collect()
+        return [(r.session_start.minute, r.session_end.minute, r.quotes) for r in found]
+
+    land("a", 10, 10, 14, 22, 40)
+    assert run() == [(10, 14, 3), (22, 22, 1), (40, 40, 1)]
+    land("b", 18, 45)  # 18 joins two sessions; 45 is five minutes after 40
+    assert run() == [(10, 22, 5), (40, 40, 1), (45, 45, 1)]
+
+
+def test_history_takes_late_files_in_their_place(spark):
+    def version(minute, complete, close):
+        at = f"timestamp'2026-03-02 00:{minute:02d}:00'"
+        return spark.sql(f"""
+            SELECT 'I' AS instrument, 'M1' AS granularity, timestamp'2026-03-01 00:00:00' AS candle_time, 'bid' AS type, {at} AS arrival_time,
+                   struct(struct({complete} AS complete, {at} AS arrival_time) AS place, struct(1 AS volume, {complete} AS complete, {close}D AS c) AS row)
+                   AS version""")
+
+    # Read in this order: complete at 20, repeated at 30, then the older 10 and 5, and an incomplete one at 40.
+    seen = version(20, True, 2.0)
+    for later in (version(30, True, 2.0), version(10, False, 1.0), version(5, False, 3.0), version(40, False, 9.0), version(50, True, 3.0)):
+        seen = seen.unionAll(later)
+    got = [(r.valid_from.minute, r.valid_to and r.valid_to.minute, r.c) for r in book_history(seen).orderBy("valid_from").collect()]
+    assert got == [(5, 10, 3.0), (10, 20, 1.0), (20, 50, 2.0), (50, None, 3.0)]
