@@ -3,7 +3,8 @@
 The probability of a token is a mixture of its relative frequency after the
 token before it, its relative frequency overall and a uniform share. The weights of
 the mixture depend on how frequent the token before is, and are learned by
-expectation-maximisation on texts that took no part in counting.
+expectation-maximisation on the counted texts, each seen as if it had not been
+counted. Held-out texts take no part in the model that scores them.
 """
 
 from __future__ import annotations
@@ -56,20 +57,31 @@ def _ask(bits: int):
     return ask
 
 
-def token_counts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Training counts of each token, of it after the one before, and of the one before; tokens per text."""
+def token_counts(row: dict, without_own: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Training counts of each token, of it after the one before, and of the one before; tokens per text.
+
+    With ``without_own``, what a text itself added to the counts is taken off for its
+    tokens. Last come the different tokens that each text then takes off the vocabulary.
+    """
     token, sizes = tokens(pack_block(row))
     single, pair = gram_ids(token)
-    _, which = np.unique(np.concatenate((single, pair)), return_inverse=True)
+    ids, which = np.unique(np.concatenate((single, pair)), return_inverse=True)
     totals = unpack(row["answers"]).astype(np.float64)[which]
+    gone = np.zeros(len(sizes), dtype=np.int64)
+    if without_own:
+        text = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
+        _, first, of, count = np.unique(text * len(ids) + which, return_index=True, return_inverse=True, return_counts=True)
+        totals -= count[of]
+        only = first[(first < len(token)) & (totals[first] == 0)]
+        gone = np.bincount(text[only], minlength=len(sizes))
     own, after = totals[: len(token)], totals[len(token) :]
     end = own[np.cumsum(sizes) - 1][:1]
-    return own, after, np.concatenate((end, own[:-1])), sizes
+    return own, after, np.concatenate((end, own[:-1])), sizes, gone
 
 
-def ratios(own: np.ndarray, after: np.ndarray, before: np.ndarray, n: int, v: int) -> np.ndarray:
+def ratios(own: np.ndarray, after: np.ndarray, before: np.ndarray, n: int | np.ndarray, v: int | np.ndarray) -> np.ndarray:
     """Pair and single probabilities as multiples of the uniform one."""
-    return np.stack((after / np.maximum(before, 1), own / max(n, 1))) * (v + 1)
+    return np.stack((after / np.maximum(before, 1), own / np.maximum(n, 1))) * (v + 1)
 
 
 def bucket_of(before: np.ndarray) -> np.ndarray:
@@ -82,12 +94,12 @@ def _step_of(ratio: np.ndarray) -> np.ndarray:
 
 
 def _observe(n: int, v: int):
-    """Held-out tokens counted by bucket and by both ratios."""
+    """Training tokens counted by bucket and by both ratios, each text under the counts of all others."""
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            own, after, before, _ = token_counts(row)
-            pair, single = _step_of(ratios(own, after, before, n, v))
+            own, after, before, sizes, gone = token_counts(row, without_own=True)
+            pair, single = _step_of(ratios(own, after, before, np.repeat(n - sizes, sizes), np.repeat(v - gone, sizes)))
             cell, count = np.unique((bucket_of(before) * STEPS + pair) * STEPS + single, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(count, pa.int64())], ["cell", "n"])
 
@@ -97,7 +109,7 @@ def _observe(n: int, v: int):
 def learn_weights(cell: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The mixture weights (pair, single, uniform) of each bucket by expectation-maximisation.
 
-    A bucket without held-out tokens has the weights of all buckets together.
+    A bucket without tokens has the weights of all buckets together.
     """
     bucket, pair, single = cell // STEPS**2, cell // STEPS % STEPS, cell % STEPS
 
@@ -124,7 +136,7 @@ def learn_weights(cell: np.ndarray, count: np.ndarray) -> np.ndarray:
 def _score(n: int, v: int, weights: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            own, after, before, sizes = token_counts(row)
+            own, after, before, sizes, _ = token_counts(row)
             text = np.repeat(np.arange(len(sizes)), sizes)
             pair, single = ratios(own, after, before, n, v)
             mixed = weights[bucket_of(before)]
@@ -143,14 +155,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores of every whole text under a model counted on those that are not ``held_out``.
 
     ``base_score`` is that of single tokens with half a count added, ``score``
-    that of the mixture, both as log10 of the text's probability. A null or
-    empty text is one token, its end.
+    that of the mixture, both as log10 of the text's probability. Neither counts
+    nor weights depend on held-out texts. A null or empty text is one token, its end.
     """
     packs = packed_texts(docs, held_out)
     found = answers(packs, _ask(range_bits(packs)))
     size = found.agg(F.sum("n_ids"), F.sum("sum_ids")).first()
     v, n = size[0] or 0, size[1] or 0
-    cells = with_answers(packs.where("apart"), found).mapInArrow(_observe(n, v), "cell bigint, n bigint")
+    cells = with_answers(packs.where(~F.col("apart")), found).mapInArrow(_observe(n, v), "cell bigint, n bigint")
     seen = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(seen["cell"].to_numpy(), seen["n"].to_numpy())
     return with_answers(packs, found).mapInArrow(_score(n, v, weights), SCORES)
