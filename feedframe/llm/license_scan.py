@@ -1,9 +1,11 @@
 """Licence notices in documents, by family.
 
 Every line of a text is a paragraph, classified by a logistic regression over
-its words and word pairs. The unknown class is trained on ordinary paragraphs,
-and a family is reported only above a probability calibrated on held-out
-paragraphs and if the notice's own words confirm it.
+its words and word pairs. So is every stretch of a line that is as long as a known
+notice and shares most of its words, so that a notice counts the same in a line of any
+length. The unknown class is trained on ordinary paragraphs, and a family is
+reported only above a probability calibrated on held-out paragraphs and if the
+notice's own words confirm it.
 """
 
 from __future__ import annotations
@@ -71,12 +73,12 @@ RECALL = 0.98
 CONFIRMED = 0.75
 
 
-def paragraph_features(words: Words, paragraph: np.ndarray, n: int) -> Features:
+def paragraph_features(ids: np.ndarray, paragraph: np.ndarray, n: int) -> Features:
     """Words and pairs of neighbouring words of each paragraph."""
-    pairs = window_ids(words.ids, 2)
+    pairs = window_ids(ids, 2)
     same = np.flatnonzero(paragraph[1:] == paragraph[:-1])
     return Features(
-        np.concatenate((paragraph, paragraph[same])), np.concatenate((bucket(words.ids, 1), bucket(pairs[same], 2))), n)
+        np.concatenate((paragraph, paragraph[same])), np.concatenate((bucket(ids, 1), bucket(pairs[same], 2))), n)
 
 
 def paragraphs(block: TextBlock) -> TextBlock:
@@ -135,7 +137,7 @@ def fit(background: list[str], seed: int = 0) -> LicenseModel:
     truth += [0] * len(ordinary)
     block = next(text_blocks(pa.array(lines + ordinary, pa.string()), 1 << 40))
     words, truth = find_words(block, ALPHANUMERIC), np.array(truth)
-    seen, features = paragraph_features(words, words.text, len(truth)).numbered()
+    seen, features = paragraph_features(words.ids, words.text, len(truth)).numbered()
     apart = random.random(len(truth)) < 0.2
     share = np.where(apart, 0.0, 1 / np.bincount(truth, minlength=len(families))[truth])[:, None]
     weights = np.zeros((len(families), features.size))
@@ -156,6 +158,49 @@ def _words_of(text: str) -> list[bytes]:
     return words.string(0, len(words.start)).split(b" ")
 
 
+@dataclass
+class Hit:
+    """A notice of ``family`` in ``size`` words of a line from ``first`` on."""
+
+    line: int
+    first: int
+    size: int
+    family: int
+    score: float
+    same: float = 0.0
+
+
+def notices_within(words: Words, model: LicenseModel) -> list[Hit]:
+    """Notices in stretches of their own length, the best of those that overlap.
+
+    Only a stretch with enough of a notice's words, in any order, can be confirmed; no other is classified.
+    """
+    line, hits = words.text, []
+    for family, notices in model.notices.items():
+        number = model.families.index(family)
+        for notice in notices:
+            size = len(notice)
+            own = find_words(next(text_blocks(pa.array([b" ".join(notice).decode()]))), ALPHANUMERIC).ids
+            shared = np.concatenate(([0], np.cumsum(np.isin(words.ids, own))))
+            first = np.flatnonzero(shared[size:] - shared[:-size] >= CONFIRMED * size)
+            first = first[line[first] == line[first + size - 1]]
+            for some in np.array_split(first, len(first) // 4096 + 1):
+                ids = words.ids[some[:, None] + np.arange(size)].ravel()
+                found = _probabilities(
+                    paragraph_features(ids, np.repeat(np.arange(len(some)), size), len(some)).scores(model.weights))
+                sure = (found[:, 1:].argmax(axis=1) + 1 == number) & (found[:, number] >= model.threshold)
+                for i in np.flatnonzero(sure):
+                    same = agreement(words.string(some[i], size).split(b" "), notice)
+                    if same >= CONFIRMED:
+                        hits.append(Hit(int(line[some[i]]), int(some[i]), size, number, float(found[i, number]), same))
+    best: dict[int, list[Hit]] = {}
+    for hit in sorted(hits, key=lambda h: (-h.same * h.size, h.size, -h.score, h.first)):
+        others = best.setdefault(hit.line, [])
+        if all(hit.first + hit.size <= o.first or o.first + o.size <= hit.first for o in others):
+            others.append(hit)
+    return [hit for others in best.values() for hit in others]
+
+
 FOUND = pa.struct([("family", pa.string()), ("score", pa.float64()), ("first_char", pa.int32()), ("end_char", pa.int32())])
 
 
@@ -169,26 +214,33 @@ def _finder(held):
             words = find_words(lines, ALPHANUMERIC)
             if not len(words.start):
                 continue
-            found = _probabilities(paragraph_features(words, words.text, len(lines)).scores(model.weights))
+            hits = notices_within(words, model)
+            known = {(hit.line, hit.family) for hit in hits}
+            found = _probabilities(paragraph_features(words.ids, words.text, len(lines)).scores(model.weights))
             found[words.counts == 0] = 0
-            for line in np.flatnonzero(found[:, 1:].max(axis=1) >= model.threshold):
+            for line in np.flatnonzero(found[:, 1:].max(axis=1) >= model.threshold).tolist():
                 best = int(found[line, 1:].argmax()) + 1
-                own = words.string(words.bounds[line], words.counts[line]).split(b" ")
-                if model.confirms(model.families[best], own):
-                    start, end = lines.offsets[line], lines.offsets[line + 1]
-                    text = int(np.searchsorted(block.offsets, start, side="right")) - 1
-                    first = int(((block.data[block.offsets[text] : start] & 0xC0) != 0x80).sum())
-                    rows[base + text].append({
-                        "family": model.families[best], "score": float(found[line, best]), "first_char": first,
-                        "end_char": first + int(((block.data[start:end] & 0xC0) != 0x80).sum())})
+                first, size = int(words.bounds[line]), int(words.counts[line])
+                if (line, best) not in known and model.confirms(model.families[best], words.string(first, size).split(b" ")):
+                    hits.append(Hit(line, first, size, best, float(found[line, best])))
+            for hit in sorted(hits, key=lambda h: (h.first, h.size)):
+                whole = hit.size == words.counts[hit.line]
+                start = lines.offsets[hit.line] if whole else words.start[hit.first]
+                end = lines.offsets[hit.line + 1] if whole else words.end[hit.first + hit.size - 1]
+                text = int(np.searchsorted(block.offsets, start, side="right")) - 1
+                first = int(((block.data[block.offsets[text] : start] & 0xC0) != 0x80).sum())
+                rows[base + text].append({
+                    "family": model.families[hit.family], "score": hit.score, "first_char": first,
+                    "end_char": first + int(((block.data[start:end] & 0xC0) != 0x80).sum())})
         return pa.array(rows, pa.list_(FOUND))
 
     return arrow_udf(find, "array<struct<family:string,score:double,first_char:int,end_char:int>>").asNondeterministic()
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Add ``licenses``, the licence paragraphs of every whole text with family, probability and place.
+    """Add ``licenses``, the licence notices of every whole text with family, probability and place.
 
+    A notice that makes up its line has the place of the line.
     A text without a notice, and a null or empty one, has an empty list.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
