@@ -1,11 +1,11 @@
 """Credentials in documents: known forms by pattern, others by a character network.
 
 Assignments to a secret's name, access keys and long hexadecimal strings are
-found by their patterns. Every other long run of key characters with a digit
-is a candidate, which a small convolutional network judges from its characters
-and those around it. The network learns from the patterns' findings against
-ordinary long words. So that it knows secrets of other forms too, the names before half of
-the findings are hidden, and each is shown again with random key characters.
+found by their patterns. Every other long run of key characters is a candidate,
+which a small convolutional network judges from its characters and those around it.
+The network learns from the patterns' findings against ordinary long words. So that it
+knows secrets of other forms too, the names before half of the findings are hidden,
+and each is shown again as random keys of several alphabets and lengths.
 """
 
 from __future__ import annotations
@@ -52,7 +52,9 @@ _CLASS[(_B >= 0x30) & (_B <= 0x39)] = 7
 for _i, _mark in enumerate(b" =:\"'/+.-_\n"):
     _CLASS[_mark] = 8 + _i
 CLASSES = 19
-_KEY_CLASSES = _CLASS[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
+_KEY_CHARS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Classes of the characters of made keys: all, letters and digits, letters, capitals, small letters.
+_ALPHABETS = tuple(_CLASS[list(_KEY_CHARS[a:b])] for a, b in ((0, 64), (0, 62), (0, 52), (0, 26), (26, 52)))
 
 
 def _runs(block: TextBlock, kind: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,14 +85,6 @@ def base_spans(block: TextBlock) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def candidates(block: TextBlock, least: int = CANDIDATE_CHARS) -> tuple[np.ndarray, np.ndarray]:
-    """Long runs of key characters with a digit."""
-    start, end = _runs(block, _KEY, least)
-    digits = np.concatenate(([0], np.cumsum((block.data >= 0x30) & (block.data <= 0x39))))
-    some = digits[end] > digits[start]
-    return start[some], end[some]
-
-
 def views(block: TextBlock, at: np.ndarray) -> np.ndarray:
     """The character classes around each place; 0 beyond its text."""
     text = np.searchsorted(block.offsets, at, side="right") - 1
@@ -164,7 +158,7 @@ class CharNet:
         loss = [np.logaddexp(0, np.where(truth, -s * raw, s * raw)).mean() for s in scales]
         self.scale = float(scales[int(np.argmin(loss))])
         own = self.probability(view)
-        self.threshold = max(0.5, float(np.quantile(own[truth], 1 - RECALL)))
+        self.threshold = float(np.quantile(own[truth], 1 - RECALL, method="lower"))
 
 
 def examples(texts: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -180,13 +174,17 @@ def examples(texts: pa.Array, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         secret = taken[start] & (end - start >= CANDIDATE_CHARS)
         word = ~taken[start] & ((end - start >= 10) | (random.random(len(start)) < 0.02))
         own = views(block, start[secret])
-        place, size = np.arange(WIDTH) - BEFORE, (end - start)[secret, None]
-        rewritten = np.where((place >= 0) & (place < size), random.choice(_KEY_CLASSES, own.shape), own)
-        view = np.concatenate((own, rewritten, views(block, start[word])))
+        place, made = np.arange(WIDTH) - BEFORE, []
+        for alphabet in _ALPHABETS:
+            after = views(block, np.where(random.random(len(own)) < 0.5, end[secret], random.choice(end, len(own)))) if len(own) else own
+            size = random.integers(CANDIDATE_CHARS, WIDTH - BEFORE + 1, (len(own), 1))
+            rest = np.take_along_axis(after, np.clip(place - size + BEFORE, 0, WIDTH - 1), axis=1)
+            made.append(np.where(place < 0, own, np.where(place < size, random.choice(alphabet, own.shape), rest)))
+        view = np.concatenate((own, *made, views(block, start[word])))
         hide = random.random(len(view)) < 0.5
         view[hide, :BEFORE] = views(block, random.choice(start, len(view)))[hide, :BEFORE] if len(start) else 0
         seen.append(view)
-        truth.append(np.arange(len(view)) < 2 * len(own))
+        truth.append(np.arange(len(view)) < (1 + len(made)) * len(own))
     return np.concatenate(seen), np.concatenate(truth)
 
 
@@ -195,7 +193,7 @@ def learned_spans(block: TextBlock, net: CharNet, known: list[tuple[int, int, in
 
     A long candidate is looked at every ``STRIDE`` characters and judged by its likeliest place.
     """
-    start, end = candidates(block)
+    start, end = _runs(block, _KEY, CANDIDATE_CHARS)
     taken = np.concatenate(([0], np.cumsum(_covered(known, len(block.data)))))
     free = taken[end] == taken[start]
     start, end = start[free], end[free]
@@ -205,7 +203,7 @@ def learned_spans(block: TextBlock, net: CharNet, known: list[tuple[int, int, in
     best = np.zeros(len(start))
     for i in range(0, len(at), 4096):
         np.maximum.at(best, which[i : i + 4096], net.probability(views(block, at[i : i + 4096])))
-    return [(int(start[i]), 3, int(end[i])) for i in np.flatnonzero(best > net.threshold)]
+    return [(int(start[i]), 3, int(end[i])) for i in np.flatnonzero(best >= net.threshold)]
 
 
 def _covered(spans: list[tuple[int, int, int]], n: int) -> np.ndarray:
