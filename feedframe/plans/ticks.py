@@ -318,6 +318,11 @@ def exchange_price_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_values(parsed, "exchange", "price", "prices")
 
 
+def exchange_price_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each exchange quoted each price: its price list as rows, for lists too long for one row."""
+    return value_histogram(parse_ticks(tick_lines(spark, tables_dir, "line_id", "value")), "exchange", "price")
+
+
 def exchange_list_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each exchange's price list summed from zero.
 

@@ -183,6 +183,13 @@ def test_arbitrage_uses_each_exchanges_last_quote(spark, tmp_path):
     assert got == [(0.0, "y", 10.0, "x", 11.0, 0.1)]
 
 
+def test_price_counts_hold_what_the_lists_hold(spark, tmp_path):
+    rows = ["p,x,1,2.9", "p,x,2,2.1", "p,x,3,-1", "p,Y,4,NaN", "p,x,5,oops"]
+    lines(spark, rows).write.parquet(f"{tmp_path}/tick_lines.parquet")
+    got = {tuple(r) for r in T.exchange_price_counts(spark, str(tmp_path)).collect()}
+    assert got == {("x", 2, 2), ("x", -1, 1), ("Y", 0, 1)}
+
+
 def test_words_of_all_files_weigh_nothing(spark, tmp_path):
     import math
 
