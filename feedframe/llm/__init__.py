@@ -2,6 +2,6 @@
 
 Every module holds one operator over a table of documents
 ``(doc_id, text, lang, source, n_chars)`` together with the report that
-applies it to the whole table of a folder. Operators keep any further
-columns of their input.
+applies it to the whole table of a folder. Each operator says which columns of
+its input it keeps.
 """
