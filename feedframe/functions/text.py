@@ -61,3 +61,22 @@ def literal_split(value: Column | str, delimiter: str) -> Column:
     if delimiter == "":
         raise ValueError("delimiter must not be empty")
     return F.split(col_of(value), quote_literal(delimiter), -1)
+
+
+def shortest_decimal(number: Column | str) -> Column:
+    """A double as the shortest decimal that reads back to it, such as ``2.0E23`` and ``0.1``.
+
+    The cast to text sometimes has more digits than needed, but never when it has at
+    most 15. Longer texts are tried with 15, 16 and 17 digits.
+    """
+    number = col_of(number)
+    text = number.cast("string")
+    tries = []
+    for digits in (15, 16, 17):
+        rounded = F.format_string(f"%.{digits - 1}e", number)
+        mantissa = F.regexp_replace(F.substring_index(rounded, "e", 1), r"(\.\d+?)0*$", "$1")
+        exponent = F.substring_index(rounded, "e", -1).cast("int")
+        plain = F.regexp_replace(rounded.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0*$", "$1")
+        spelled = F.when(exponent.between(-3, 6), plain).otherwise(F.concat(mantissa, F.lit("E"), exponent.cast("string")))
+        tries.append(F.when(rounded.try_cast("double") == number, spelled))
+    return F.when(F.length(text) > 16, F.coalesce(*tries, text)).otherwise(text)

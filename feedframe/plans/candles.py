@@ -14,6 +14,8 @@ bounded by the time it covers rather than by how often candles were resent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +32,10 @@ from feedframe.functions.candles import (
     with_candle_error,
     with_defaults,
 )
+from feedframe.functions.text import shortest_decimal
 from feedframe.operators.ranking import top_k_per_group
 from feedframe.session import scratch_path, stored
+from feedframe.sources.day_table import DayTable
 from feedframe.sources.tables import CANDLE_DOCS, LANDED_FILES, read_table
 from feedframe.sources.text import read_lines, write_lines
 
@@ -149,10 +153,11 @@ def run_candle_files(spark: SparkSession, path: str, output: str, quarantine: st
 def csv_line(df: DataFrame, *keep: str) -> DataFrame:
     """Render flat candles as ``instrument,time,granularity,type,volume,complete,o,h,l,c``.
 
-    No quoting; empty strings print as nothing; doubles print the JVM way
-    (``107.492``, ``100.0``, ``1.0E7``, ``1.0E-4``). Columns named in ``keep`` stay.
+    No quoting; empty strings print as nothing; doubles print as the shortest decimal that
+    reads back to them (``107.492``, ``100.0``, ``1.0E7``, ``1.0E-4``). Columns named in ``keep`` stay.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FLAT_COLUMNS]
+    texts = {c: shortest_decimal(c) if c in PRICE_KEYS else F.col(c).cast("string") for c in FLAT_COLUMNS}
+    parts = [F.coalesce(text, F.lit("")) for text in texts.values()]
     return df.select(*keep, F.concat_ws(",", *parts).alias("value"))
 
 
@@ -180,16 +185,17 @@ def book_rows(flat: DataFrame) -> DataFrame:
     )
 
 
-def merge_book(rows: DataFrame) -> DataFrame:
+def merge_book(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per key: the latest-arriving complete row, else the latest-arriving row.
 
     ``max_by`` is an ordinary aggregate, so each task reduces its own copies
     of a key before the shuffle. The ``_arrival`` order is kept, which makes
-    merging the same rows again a no-op.
+    merging the same rows again a no-op. ``within`` names columns that follow from
+    the key and by which the rows are already divided.
     """
     value = F.struct("volume", "complete", "o", "h", "l", "c", "doc_id", "_arrival")
-    merged = rows.groupBy(*BOOK_KEY).agg(F.max_by(value, F.col("_arrival")).alias("r"))
-    return merged.select(*BOOK_KEY, "r.volume", "r.complete", "r.o", "r.h", "r.l", "r.c", "r.doc_id", "r._arrival")
+    merged = rows.groupBy(*within, *BOOK_KEY).agg(F.max_by(value, F.col("_arrival")).alias("r"))
+    return merged.select(*within, *BOOK_KEY, "r.volume", "r.complete", "r.o", "r.h", "r.l", "r.c", "r.doc_id", "r._arrival")
 
 
 BOOK_COLUMNS = [*BOOK_KEY, "volume", "complete", "o", "h", "l", "c", "doc_id"]
@@ -229,51 +235,32 @@ def book_history(versions: DataFrame) -> DataFrame:
 BOOK_TYPE = (
     "instrument string, granularity string, candle_time timestamp, type string, volume int, complete boolean, "
     "o double, h double, l double, c double, doc_id bigint, "
-    "_arrival struct<complete:boolean,modified_at:timestamp,file_id:bigint,line_no:int,candle_index:int>"
+    "_arrival struct<complete:boolean,modified_at:timestamp,file_id:bigint,line_no:int,candle_index:int>, day date"
 )
-#: Files that a day of the book may have.
-FILES_PER_DAY = 8
 
 
 class CandleBook:
     """A persistent candle book in a folder, updated by merging new lines.
 
-    The book is kept by UTC day. A merge reads and writes only the days that
-    its candles fall on, as ``v=<n>/day=<date>`` next to the older versions of
-    these days; readers take each day from the highest version that finished
-    (has ``_SUCCESS``), so a crash mid-merge leaves the book as it was. Merging
-    lines that were already applied leaves the content unchanged.
+    The book is kept by UTC day. A merge reads and writes only the days that its
+    candles fall on. Merges may run at the same time: none overwrites another. A
+    crash mid-merge leaves the book as it was, and merging lines that were
+    already applied leaves the content unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _names(self, path: str, prefix: str) -> list[str]:
-        """What follows ``prefix`` in the names under ``path`` that begin with it."""
-        root = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [x.getPath().getName() for x in fs.listStatus(root)] if fs.exists(root) else []
-        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
-
-    def versions(self) -> list[int]:
-        return [int(v) for v in self._names(self.path, "v=") if self._names(f"{self.path}/v={v}", "_SUCCESS")]
+        self.path = path
+        self.table = DayTable(spark, path, BOOK_TYPE, BOOK_KEY)
 
     def days(self) -> dict[str, str]:
         """The folder that holds each day's current candles."""
-        return {
-            day: f"{self.path}/v={version:06d}/day={day}"
-            for version in self.versions() for day in self._names(f"{self.path}/v={version:06d}", "day=")}
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], BOOK_TYPE)
-        return self.spark.read.schema(BOOK_TYPE).parquet(*folders)
+        return self.table.snapshot()[1]
 
-    def read(self) -> DataFrame:
-        if not self.versions():
+    def read(self, version: int | None = None) -> DataFrame:
+        """The book as it is, or as it was at an earlier version."""
+        if not self.table.snapshot()[0]:
             raise FileNotFoundError(f"no candle book at {self.path}")
-        return self._read(list(self.days().values())).select(*BOOK_COLUMNS)
+        return self.table.read(version).select(*BOOK_COLUMNS)
 
     def merge(self, docs: DataFrame, files: DataFrame, quarantine: str | None = None) -> int:
         """Merge new candle lines; returns the new version number.
@@ -285,14 +272,8 @@ class CandleBook:
         if quarantine is not None:
             (rejected.select("doc_id", "file_id", "value", "error").repartition("file_id")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(quarantine))
-        rows = book_rows(flat)
-        touched = {str(r.day) for r in rows.select(utc_day("candle_time").alias("day")).distinct().collect()}
-        current = self._read([folder for day, folder in self.days().items() if day in touched])
-        version = max(self.versions(), default=0) + 1
-        merged = merge_book(current.unionByName(rows)).withColumn("day", utc_day("candle_time"))
-        part = F.pmod(F.hash("instrument", "granularity"), F.lit(FILES_PER_DAY))
-        merged.repartition("day", part).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/v={version:06d}")
-        return version
+        new = stored(merge_book(book_rows(flat)).withColumn("day", utc_day("candle_time")), "book_rows")
+        return self.table.update(new, merge_book)
 
 
 def utc_day(time: str) -> Column:

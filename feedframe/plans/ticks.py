@@ -39,7 +39,8 @@ from feedframe.operators.keyed import (
     value_histogram,
 )
 from feedframe.operators.once import with_columns_once
-from feedframe.session import scratch_path
+from feedframe.session import scratch_path, stored
+from feedframe.sources.day_table import DayTable, day_of_ms
 from feedframe.sources.tables import TICK_LINES, read_table
 from feedframe.sources.text import write_lines
 
@@ -131,19 +132,64 @@ def clean_quotes(lines: DataFrame) -> DataFrame:
     return read.withColumn("reason", reason).drop("_parts", "_n")
 
 
-def load_quotes(lines: DataFrame, table: str, quarantine: str) -> None:
-    """Write each distinct quote once into ``table``, divided by UTC day; other lines go to ``quarantine``.
+#: What makes two lines the same quote.
+QUOTE = ["pair", "exchange", "quote_ms", "ask", "bid"]
 
-    A load replaces the days that its lines fall on, so it should bring them whole;
-    loading the same lines again changes nothing.
+
+def read_once(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The quotes and the unusable lines of ``lines`` from a single reading.
+
+    Quotes have the five values of :data:`QUOTE`, unusable lines their text and
+    ``reason``; both keep the other columns of ``lines``.
     """
-    read = clean_quotes(lines)
-    read.filter(F.col("reason").isNotNull()).select(*lines.columns, "reason").write.mode("overwrite").parquet(quarantine)
-    quotes = read.filter(F.col("reason").isNull()).groupBy("pair", "exchange", "quote_ms", "ask", "bid").agg(
-        F.min("line_id").alias("line_id"), F.count(F.lit(1)).alias("copies"))
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("quote_ms") / 86400000).cast("int"))
-    (quotes.withColumn("day", day).repartition("day", "pair").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table))
+    keep = [c for c in lines.columns if c != "value"]
+    usable = F.col("reason").isNull()
+    outcome = stored(clean_quotes(lines).select(
+        *keep, "reason", F.when(~usable, F.col("value")).alias("value"), *[F.when(usable, F.col(c)).alias(c) for c in QUOTE]), "quote_lines")
+    return outcome.filter(usable).select(*keep, *QUOTE), outcome.filter(~usable).select(*lines.columns, "reason")
+
+
+def distinct_quotes(rows: DataFrame, place: Column, name: str = "first") -> DataFrame:
+    """Each quote once, with the least ``place`` of its lines and its number of ``copies``."""
+    return rows.groupBy(*QUOTE).agg(F.min(place).alias(name), F.count(F.lit(1)).alias("copies"))
+
+
+class QuoteTable:
+    """A persistent table of quotes by UTC day, to which later runs add.
+
+    The table keeps the values of every line, known by its ``line_id``, so that
+    lines that several runs bring count once and a quote whose lines come in
+    different runs is still one quote. However the lines are divided among runs, and
+    however often a run is repeated, the table ends up the same. Runs may overlap in time.
+    """
+
+    LINES = "line_id bigint, pair string, exchange string, quote_ms bigint, ask double, bid double, day date"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.rejected_path = spark, f"{path.rstrip('/')}/rejected"
+        self.lines = DayTable(spark, f"{path.rstrip('/')}/lines", self.LINES, ["line_id"])
+
+    def append(self, lines: DataFrame) -> int:
+        """Add quote lines (``line_id``, ``value`` and further columns); returns the new version.
+
+        Unusable lines are kept apart with their reason.
+        """
+        quotes, rejected = read_once(lines)
+        rejected.write.mode("append").parquet(self.rejected_path)
+
+        def each_line_once(rows: DataFrame, within: list[str]) -> DataFrame:
+            return rows.groupBy(*within, "line_id").agg(F.min(F.struct(*QUOTE)).alias("q")).select(*within, "line_id", "q.*")
+
+        return self.lines.update(quotes.select("line_id", *QUOTE, day_of_ms("quote_ms").alias("day")), each_line_once)
+
+    def read(self) -> DataFrame:
+        """Each quote once: its smallest ``line_id``, its ``day`` and values, and its number of lines."""
+        found = distinct_quotes(self.lines.read(), F.col("line_id"), "line_id")
+        return found.select("line_id", day_of_ms("quote_ms").alias("day"), *QUOTE, "copies")
+
+    def rejected(self) -> DataFrame:
+        """Every unusable line of all runs once, with its reason."""
+        return self.spark.read.parquet(self.rejected_path).dropDuplicates(["line_id"])
 
 
 def arbitrage_of(quotes: DataFrame) -> DataFrame:
@@ -177,12 +223,16 @@ def run_exchange_totals(lines: DataFrame, output: str, quarantine: str) -> DataF
     """Per-exchange totals written as text lines; invalid lines set aside.
 
     Invalid lines go to ``quarantine`` (Parquet, as they came and with their
-    reason) instead of stopping the job. The totals are checkpointed once, then written and
-    returned from there.
+    reason) instead of stopping the job. One aggregate over one scan yields both: valid
+    lines are summed by exchange, and an invalid line is a group of its own.
     """
-    invalid = with_tick_reading(lines).filter(F.col("reason").isNotNull())
-    invalid.select(*lines.columns, "reason").write.mode("overwrite").parquet(quarantine)
-    totals = exchange_totals_of(lines).checkpoint()
+    invalid = F.col("reason").isNotNull()
+    groups = stored(with_tick_reading(lines).groupBy(
+        F.when(~invalid, F.col("exchange")).alias("exchange"), "reason", F.when(invalid, F.struct(*lines.columns)).alias("line"),
+    ).agg(F.sum(F.col("price").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")), "exchange_totals")
+    again = F.explode(F.sequence(F.lit(1), F.col("n")))
+    groups.filter(invalid).select("line.*", "reason", again).drop("col").write.mode("overwrite").parquet(quarantine)
+    totals = groups.filter(~invalid).select("exchange", "total")
     write_lines(total_lines(totals), output)
     return totals
 
@@ -367,11 +417,17 @@ def tick_minute_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all quote lines into a table by day and read it back."""
-    table = scratch_path(spark, "quote_table")
-    load_quotes(tick_lines(spark, tables_dir), table, scratch_path(spark, "quote_table_rejected"))
-    schema = "pair string, exchange string, quote_ms bigint, ask double, bid double, line_id bigint, copies bigint, day date"
-    return spark.read.schema(schema).parquet(table).select(
-        "line_id", "day", "pair", "exchange", "quote_ms", "ask", "bid", "copies")
+    table = QuoteTable(spark, scratch_path(spark, "quote_table"))
+    table.append(tick_lines(spark, tables_dir))
+    return table.read()
+
+
+def quote_table_append(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Load the quote lines in several runs that share all days, and read the table after the last."""
+    table = QuoteTable(spark, scratch_path(spark, "quote_table"))
+    for run in range(runs):
+        table.append(tick_lines(spark, tables_dir).filter(F.pmod(F.xxhash64("line_id"), F.lit(runs)) == run))
+    return table.read()
 
 
 def cross_exchange_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
