@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.functions.text import whole_match
+from feedframe.functions.text import is_blank, literal_split, utf16_length, whole_match, words
 from feedframe.operators.keyed import count_per_element
 from feedframe.operators.metrics import line_metrics, match_metrics
 from feedframe.operators.ranking import exclusive_running_sum, expand_runs, top_k, top_k_per_group
@@ -58,21 +58,36 @@ class WordCountRun:
     metrics: str
 
 
+def counts_and_metrics(lines: DataFrame, delimiter: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``word, count`` and the metrics of :func:`line_metrics`, both from one scan and one aggregate.
+
+    With ``delimiter`` the lines are cut at that literal text instead of into
+    words, and empty pieces are dropped. Each line gives its pieces and, with no
+    word, one row of its own, so that lines are counted by length beside the words.
+    """
+    pieces = words("value") if delimiter is None else literal_split("value", delimiter)
+    ended = F.array_append(F.coalesce(pieces, F.array().cast("array<string>")), F.lit(None).cast("string"))
+    rows = lines.select(utf16_length("value").alias("length"), is_blank("value").alias("blank"), F.explode(ended).alias("word"))
+    is_line = F.col("word").isNull()
+    groups = stored(
+        rows.filter(is_line | (F.col("word") != "")).groupBy(
+            "word", F.when(is_line, F.col("length")).alias("length"), F.when(is_line, F.col("blank")).alias("blank"),
+        ).agg(F.count(F.lit(1)).alias("count")), "word_counts")
+    metrics = groups.filter(is_line).agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("blank"), F.col("count"))), F.lit(0)).alias("empty_lines"),
+        F.sum(F.col("length") * F.col("count")).alias("len_sum"), F.min("length").alias("len_min"), F.max("length").alias("len_max"))
+    return groups.filter(~is_line).select("word", "count"), metrics.withColumn("len_mean", F.try_divide("len_sum", "lines"))
+
+
 def run_word_count(lines: DataFrame, output: str, metrics: str, delimiter: str | None = None) -> WordCountRun:
     """Count words, write ``word : count`` lines to ``output`` and the line metrics, one row, to ``metrics``.
 
-    With ``delimiter`` the lines are cut at that literal text instead of into
-    words, and empty pieces are dropped (the minimal variant). The counts are
-    checkpointed once and both written and returned from there. The metrics
-    are an aggregate of their own, so a task that runs twice counts once.
+    ``delimiter`` is that of :func:`counts_and_metrics` and gives the minimal variant.
     """
-    if delimiter is None:
-        pieces = tokenize_words(lines, "value")
-    else:
-        pieces = filter_non_empty(split_literal(lines, "value", delimiter, name="word"), "word")
-    counts = count_per_element(pieces, "word").checkpoint()
+    counts, measured = counts_and_metrics(lines, delimiter)
     write_lines(format_key_value(counts, "word", "count", " : "), output)
-    line_metrics(lines).write.mode("overwrite").parquet(metrics)
+    measured.write.mode("overwrite").parquet(metrics)
     return WordCountRun(counts, output, metrics)
 
 
@@ -83,11 +98,11 @@ def run_filtered_word_count(
 
     ``metrics`` also has the numbers of distinct words that match and that don't.
     """
-    counts = count_words(lines).checkpoint()
+    counts, measured = counts_and_metrics(lines)
     kept = counts.filter(whole_match("word", pattern))
     write_lines(format_key_value(kept, "word", "count", " : "), output)
     matches = match_metrics(counts, "word", pattern).first()
-    both = line_metrics(lines).withColumns({name: F.lit(n).cast("bigint") for name, n in matches.asDict().items()})
+    both = measured.withColumns({name: F.lit(n).cast("bigint") for name, n in matches.asDict().items()})
     both.write.mode("overwrite").parquet(metrics)
     return WordCountRun(kept, output, metrics)
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedframe.plans import words as W
 from feedframe.plans.candles import book_history
 from feedframe.streaming.jobs import (
-    TEXT_LINES_SCHEMA, TICK_LINES_SCHEMA, read_tick_sessions, start_candle_stream, start_tick_sessions, start_word_count,
-    table_stream)
+    TEXT_LINES_SCHEMA, TICK_LINES_SCHEMA, read_tick_sessions, read_watched_quotes, start_candle_stream, start_line_watch,
+    start_quote_watch, start_tick_sessions, start_word_count, table_stream)
 from feedframe.streaming.runner import run_to_end, run_until_idle, watch
 from feedframe.streaming.sinks import read_published, read_windowed, windowed_writer
 
@@ -129,3 +129,36 @@ def test_history_takes_late_files_in_their_place(spark):
         seen = seen.unionAll(later)
     got = [(r.valid_from.minute, r.valid_to and r.valid_to.minute, r.c) for r in book_history(seen).orderBy("valid_from").collect()]
     assert got == [(5, 10, 3.0), (10, 20, 1.0), (20, 50, 2.0), (50, None, 3.0)]
+
+
+def test_a_file_of_many_ranges_is_read_by_several_tasks_with_right_line_numbers(spark, scratch):
+    texts = {"long.txt": ["x" * (i * 7919 % 400) for i in range(5000)], "short.txt": ["a\r", "", "b"], "empty.txt": []}
+    os.makedirs(f"{scratch}/in/deep")
+    for name, content in texts.items():
+        with open(f"{scratch}/in/deep/{name}", "w", newline="") as f:
+            f.write("\n".join(content))
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        run_to_end(start_line_watch(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", available_now=True))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.value) for r in rows)
+    assert got == sorted((name, i, line) for name, content in texts.items() for i, line in enumerate(content, 1))
+    assert len(glob.glob(f"{scratch}/out/batch=0/part-*")) > 3
+
+
+def test_watched_quotes_add_up_over_restarts(spark, scratch):
+    def run(name, text):
+        os.makedirs(f"{scratch}/in/q+1", exist_ok=True)
+        with open(f"{scratch}/in/q+1/{name}", "w", newline="") as f:
+            f.write(text)
+        run_to_end(start_quote_watch(
+            spark, f"{scratch}/in", f"{scratch}/quotes", f"{scratch}/checkpoint", f"{scratch}/bad", available_now=True))
+        return sorted((r.file_name, r.line_no, r.ask, r.copies) for r in read_watched_quotes(spark, f"{scratch}/quotes").collect())
+
+    assert run("b b.csv", "\ufeffA/B,x,1000,1.5,1\r\n\r\nA/B,X ,1000,1.50,1.0\r\nA/B,x,1000,2,1") == [("q+1/b b.csv", 1, 1.5, 2), ("q+1/b b.csv", 4, 2.0, 1)]
+    assert run("a.csv", "pair\nA/B,x,1000,2,1\n") == [("q+1/a.csv", 2, 2.0, 2), ("q+1/b b.csv", 1, 1.5, 2)]
+    bad = sorted((r.file_name, r.line_no, r.value, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect())
+    assert bad == [("q+1/a.csv", 1, "pair", "too_few_fields"), ("q+1/b b.csv", 2, "", "too_few_fields")]

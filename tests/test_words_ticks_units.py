@@ -1,14 +1,17 @@
 """Small made-up inputs for the word, line and quote operators."""
 
+import datetime
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from feedframe.functions.text import shortest_decimal
 from feedframe.operators.keyed import group_values, partition_split, sum_grouped_values, sum_per_key, union_all
 from feedframe.operators.metrics import line_metrics, match_metrics
 from feedframe.operators.ranking import exclusive_running_sum, top_k
 from feedframe.plans import ticks as T
 from feedframe.plans import words as W
+from feedframe.sources.day_table import DayTable
 from feedframe.sources.text import read_lines
 
 
@@ -168,11 +171,66 @@ def test_quote_table_has_each_quote_once(spark, tmp_path):
     lines(spark, rows).write.parquet(f"{tmp_path}/tick_lines.parquet")
     got = {(r.line_id, str(r.day), r.exchange, r.ask, r.bid, r.copies) for r in T.quote_table_load(spark, str(tmp_path)).collect()}
     assert got == {(0, "2026-03-02", "x", 1.5, 1.0, 2), (2, "2026-03-02", "x", 1.5, None, 2), (4, "2026-03-01", "x", 2.0, 1.0, 1)}
-    table, bad = f"{tmp_path}/table", f"{tmp_path}/bad"
+    table = T.QuoteTable(spark, f"{tmp_path}/table")
     for _ in range(2):
-        T.load_quotes(lines(spark, rows), table, bad)
-    assert spark.read.parquet(table).count() == 3
-    assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["bad_price", "bad_time", "too_few_fields"]
+        table.append(lines(spark, rows))
+    assert {(r.line_id, r.copies) for r in table.read().collect()} == {(0, 2), (2, 2), (4, 1)}
+    assert sorted(r.reason for r in table.rejected().collect()) == ["bad_price", "bad_time", "too_few_fields"]
+
+
+def test_quotes_of_one_day_add_up_over_runs(spark, tmp_path):
+    start = 1772409600000
+    every = lines(spark, [f"A/B,x,{start + i % 4},1.5,1" for i in range(12)] + ["A/B,x,soon,1.5", f"A/B,y,{start + 86400000},2,1"])
+    table = T.QuoteTable(spark, f"{tmp_path}/table")
+    for first, last in ((8, 13), (0, 5), (3, 9), (0, 5)):  # out of order, overlapping, and one run repeated
+        table.append(every.where(F.col("line_id").between(first, last)))
+    got = {(r.line_id, r.exchange, r.quote_ms - start, r.copies) for r in table.read().collect()}
+    assert got == {(0, "x", 0, 3), (1, "x", 1, 3), (2, "x", 2, 3), (3, "x", 3, 3), (13, "y", 86400000, 1)}
+    assert [r.line_id for r in table.rejected().collect()] == [12]
+
+
+def test_an_update_that_another_overtakes_starts_from_its_result(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame([(v, datetime.date(2026, 3, 2 + v // 10)) for v in values], schema)
+
+    schema = "v int, day date"
+    table = DayTable(spark, f"{tmp_path}/table", schema, ["v"])
+    turns = []
+
+    def overtaken(both, within):
+        turns.append(sorted(r.v for r in both.collect()))
+        if len(turns) == 1:
+            table.update(rows(2, 11), lambda both, within: both)
+        return both
+
+    assert table.update(rows(1), overtaken) == 2
+    assert turns == [[1], [1, 2]]  # the second attempt sees what came first
+    assert sorted(r.v for r in table.read().collect()) == [1, 2, 11]
+    assert sorted(r.v for r in table.read(version=1).collect()) == [2, 11]
+
+    def beside(both, within):
+        turns.append("once")
+        table.update(rows(21), lambda both, within: both)
+        return both
+
+    assert table.update(rows(12), beside) == 4 and turns[2:] == ["once"]  # other days are no reason to start again
+    assert sorted(r.v for r in table.read().collect()) == [1, 2, 11, 12, 21]
+
+
+def test_doubles_print_as_the_shortest_decimal(spark):
+    texts = ["2.0E23", "1.0E23", "0.1", "100.0", "1.0E7", "1.0E-4", "0.001", "107.492", "0.30000000000000004", "-1234567.1234567892",
+             "1.7976931348623157E308", "NaN", "Infinity", "0.0", "-0.0"]
+    frame = spark.createDataFrame([(t, float(t)) for t in texts], "t string, x double")
+    assert [r.s for r in frame.select(shortest_decimal("x").alias("s")).collect()] == texts
+
+
+def test_word_counts_and_line_metrics_come_from_one_scan(spark):
+    frame = spark.createDataFrame([(v,) for v in ["the cat", "", "  ", "the \U0001F600", None, "42"]], "value string")
+    counts, metrics = W.counts_and_metrics(frame)
+    assert {tuple(r) for r in counts.collect()} == {("the", 2), ("cat", 1)}
+    assert metrics.collect() == line_metrics(frame).collect()
+    nothing = frame.limit(0)
+    assert W.counts_and_metrics(nothing)[1].collect() == line_metrics(nothing).collect()
 
 
 def test_arbitrage_uses_each_exchanges_last_quote(spark, tmp_path):
