@@ -5,7 +5,7 @@ similarity of at least 0.75. Equal sets are merged first. The others get a
 signature of MinHash values, cut into chunks of three. By the pigeonhole
 principle, signatures that differ in few enough values agree on two values of
 some chunk, so each chunk enters the index once for every value that may be
-wrong. Documents that meet in the index and whose signatures are close enough
+wrong: 44 errors over 23 chunks leave a chunk with one at most. Documents that meet in the index and whose signatures are close enough
 form cells; inside a cell every link is decided on the full shingle sets.
 """
 
@@ -28,9 +28,10 @@ from feedframe.llm.words import NOT_SPACE, Words, find_words, mix, text_blocks,
 SHINGLE = 5
 #: Linked when 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
-#: Signature values of eight bits each. The first INDEXED ones, at full width, are the index.
+#: Signature values of eight bits each. The first INDEXED ones, at full width, are the index. It has more
+#: than half as many chunks as signatures may have errors, so every two signatures within the distance meet.
 VALUES = 96
-INDEXED = 24
+INDEXED = 69
 CHUNK = 3
 #: Signatures of linked documents differ in up to 46 % of their values: in a quarter on average, and
 #: in more than this for three pairs of a million at the least similarity that links.

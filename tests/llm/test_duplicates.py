@@ -88,3 +88,17 @@ def test_repeated_passages_equal_all_strings(spark):
         assert (r.n_bytes, bytes(r.kept)) == (len(text), bytes(b for j, b in enumerate(text) if j not in gone))
     assert any(r.removed for r in got.values())
     assert repeated_passages.remove_repeats(no_documents(spark)).count() == 0
+
+
+def test_signatures_within_the_distance_always_meet_in_the_index():
+    rng = np.random.default_rng(4)
+    chunks = near_dedup.INDEXED // near_dedup.CHUNK
+    mins = rng.integers(1, 2**63, (600, near_dedup.VALUES), dtype=np.uint64)
+    other = mins.copy()
+    for i, row in enumerate(other):
+        if i % 2:
+            wrong = rng.choice(near_dedup.VALUES, near_dedup.MAX_DISTANCE, replace=False)
+        else:  # the worst case: two errors in as many chunks as possible
+            wrong = (rng.permutation(chunks)[: near_dedup.MAX_DISTANCE // 2, None] * near_dedup.CHUNK + [0, 2]).ravel()
+        row[wrong] += np.uint64(1)
+    assert (near_dedup.index_keys(mins) == near_dedup.index_keys(other)).any(axis=1).all()
