@@ -3,9 +3,9 @@
 Every line of a text is a paragraph, classified by a logistic regression over
 its words and word pairs. So is every stretch of a line that is as long as a known
 notice and shares most of its words, so that a notice counts the same in a line of any
-length. The unknown class is trained on ordinary paragraphs, and a family is
-reported only above a probability calibrated on held-out paragraphs and if the
-notice's own words confirm it.
+length. The unknown class is trained on ordinary paragraphs and on notices of other
+licences, and a family is reported only above a probability calibrated on held-out
+paragraphs and if the notice's own words, its name among them, confirm it.
 """
 
 from __future__ import annotations
@@ -40,6 +40,16 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
     "bsd": (
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -49,10 +59,24 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "epl": (
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ),
     "cc-nc": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "cc-sa": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
     "cc": (
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -63,6 +87,21 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
 }
 UNKNOWN = "unknown"
+#: Notices of licences without a family, which train the unknown class.
+OTHER_NOTICES = (
+    "Distributed under the Boost Software License, Version 1.0.",
+    "SPDX-License-Identifier: BSL-1.0",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "SPDX-License-Identifier: EUPL-1.2",
+    "Released under the zlib License.",
+    "SPDX-License-Identifier: Zlib",
+    "This program is licensed under the terms of the Artistic License 2.0.",
+    "SPDX-License-Identifier: Artistic-2.0",
+    "This work is licensed under the Open Software License, version 3.0.",
+    "This is free and unencumbered software released into the public domain.",
+    "SPDX-License-Identifier: Unlicense",
+    "This file is subject to the terms of the Common Development and Distribution License, version 1.0.",
+)
 #: Ordinary documents whose paragraphs train the unknown class.
 BACKGROUND_TEXTS = 500
 VARIANTS = 40
@@ -108,11 +147,19 @@ class LicenseModel:
     weights: np.ndarray
     threshold: float
     notices: dict[str, list[list[bytes]]]
+    #: For each family, the words that no other licence's notices have.
+    names: dict[str, set[bytes]]
+
+    def named(self, family: str, words: list[bytes], notice: list[bytes]) -> bool:
+        """Whether the words have one that is the family's alone, if the notice has any."""
+        own = self.names[family].intersection(notice)
+        return not own or not own.isdisjoint(words)
 
     def confirms(self, family: str, words: list[bytes]) -> bool:
         """Whether a notice of the family is in the paragraph, or the paragraph in a notice."""
         return any(
-            agreement(words, notice) >= CONFIRMED and len(words) >= min(3, len(notice)) for notice in self.notices[family])
+            len(words) >= min(3, len(notice)) and self.named(family, words, notice) and agreement(words, notice) >= CONFIRMED
+            for notice in self.notices[family])
 
 
 def fit(background: list[str], seed: int = 0) -> LicenseModel:
@@ -122,7 +169,7 @@ def fit(background: list[str], seed: int = 0) -> LicenseModel:
     ordinary = [line for text in background for line in text.split("\n") if line.strip()]
     filler = " ".join(ordinary).split() or ["text"]
     lines, truth = [], []
-    for family, notices in NOTICES.items():
+    for family, notices in [*NOTICES.items(), (UNKNOWN, OTHER_NOTICES)]:
         for notice in notices:
             for variant in range(VARIANTS):
                 words = notice.split()
@@ -146,11 +193,14 @@ def fit(background: list[str], seed: int = 0) -> LicenseModel:
         steps.step(weights, features.gradient((np.eye(len(families))[truth] - _probabilities(features.scores(weights))) * share))
     found = _probabilities(features.scores(weights))
     own = found[np.arange(len(truth)), truth][apart & (truth > 0)]
-    threshold = float(np.clip(np.quantile(own, 1 - RECALL), 0.3, 0.9)) if len(own) else 0.5
+    threshold = float(np.quantile(own, 1 - RECALL)) if len(own) else 0.5
     split = {f: [_words_of(n) for n in notices] for f, notices in NOTICES.items()}
+    used = {f: {w for notice in notices for w in notice} for f, notices in split.items()}
+    used[UNKNOWN] = {w for notice in OTHER_NOTICES for w in _words_of(notice)}
+    names = {f: used[f] - set().union(*[words for other, words in used.items() if other != f]) for f in split}
     learned = np.zeros((len(families), SIZE))
     learned[:, seen] = weights
-    return LicenseModel(families, learned, threshold, split)
+    return LicenseModel(families, learned, threshold, split, names)
 
 
 def _words_of(text: str) -> list[bytes]:
@@ -190,7 +240,8 @@ def notices_within(words: Words, model: LicenseModel) -> list[Hit]:
                     paragraph_features(ids, np.repeat(np.arange(len(some)), size), len(some)).scores(model.weights))
                 sure = (found[:, 1:].argmax(axis=1) + 1 == number) & (found[:, number] >= model.threshold)
                 for i in np.flatnonzero(sure):
-                    same = agreement(words.string(some[i], size).split(b" "), notice)
+                    stretch = words.string(some[i], size).split(b" ")
+                    same = agreement(stretch, notice) if model.named(family, stretch, notice) else 0.0
                     if same >= CONFIRMED:
                         hits.append(Hit(int(line[some[i]]), int(some[i]), size, number, float(found[i, number]), same))
     best: dict[int, list[Hit]] = {}
