@@ -75,6 +75,14 @@ class DayTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
+    def _parts(self, rows: DataFrame) -> Column:
+        """Into how many parts to cut a row's day: as many as its share of the session's shuffle partitions."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        sizes = {str(r.day): r["count"] for r in rows.groupBy("day").count().collect()}
+        parts = {day: -(-tasks * n // sum(sizes.values())) for day, n in sizes.items()}
+        large = [F.lit(x) for day, n in parts.items() if n > 1 for x in (day, n)]  # no more days than there are tasks
+        return F.coalesce(F.create_map(*large)[F.col("day").cast("string")], F.lit(1)) if large else F.lit(1)
+
     def update(self, rows: DataFrame, merge: Callable[[DataFrame, list[str]], DataFrame]) -> int:
         """Add ``rows`` and return the number of the version that has them.
 
@@ -84,12 +92,11 @@ class DayTable:
         further shuffle. ``rows`` are read more than once, so they should be stored.
         """
         touched = {str(r.day) for r in rows.select("day").distinct().collect()}
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        part = F.pmod(F.xxhash64(*self.key), F.lit(-(-tasks // max(1, len(touched))))).alias("_part")
         version, days = self.snapshot()
         while True:
             held = {day: days.get(day) for day in touched}
             both = self._read([folder for folder in held.values() if folder]).unionByName(rows.select(*self.schema.names))
+            part = F.pmod(F.xxhash64(*self.key), self._parts(both)).alias("_part")
             merged = merge(both.select("*", part).repartition("day", "_part"), ["day", "_part"])
             data = f"data/{uuid.uuid4().hex}"
             if touched:
