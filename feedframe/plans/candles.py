@@ -105,6 +105,17 @@ def pick_price_side(candles: DataFrame) -> DataFrame:
     return candles.select("*", chosen_side_name(F.col("ask"), F.col("bid"), F.col("mid")).alias("type"), *prices)
 
 
+def price_sides(candles: DataFrame) -> DataFrame:
+    """One row per candle and present side: ``side`` and its four prices as numbers replace the three sides."""
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("p")) for s in ("ask", "bid", "mid")])
+    long = candles.select("*", F.explode(sides).alias("s"))
+    p = F.col("s.p")
+    usable = side_present(p) & F.least(*[price_is_number(p[k]) for k in PRICE_KEYS])
+    return long.filter(usable).select(
+        *[c for c in candles.columns if c not in ("ask", "bid", "mid")], F.col("s.side").alias("side"),
+        *[p[k].try_cast("double").alias(k) for k in PRICE_KEYS])
+
+
 def flatten(docs: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Flat candles: ``keep`` columns, then instrument, time, granularity, type,
     volume, complete, o, h, l, c."""
@@ -403,17 +414,8 @@ def candle_price_side(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candle_sides_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    candles = explode_candles(candle_docs(spark, tables_dir, "doc_id", "value"))
-    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("p")) for s in ("ask", "bid", "mid")])
-    long = candles.select(
-        "doc_id", "candle_index", "instrument", "granularity", "time", F.explode(sides).alias("s")
-    )
-    p = F.col("s.p")
-    usable = side_present(p) & F.least(*[price_is_number(p[k]) for k in PRICE_KEYS])
-    return long.filter(usable).select(
-        "doc_id", "candle_index", "instrument", "granularity", "time", F.col("s.side").alias("side"),
-        *[p[k].try_cast("double").alias(k) for k in PRICE_KEYS],
-    )
+    sides = price_sides(explode_candles(candle_docs(spark, tables_dir, "doc_id", "value")))
+    return sides.select("doc_id", "candle_index", "instrument", "granularity", "time", "side", *PRICE_KEYS)
 
 
 def flatten_candles(spark: SparkSession, tables_dir: str) -> DataFrame:

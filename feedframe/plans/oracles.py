@@ -19,6 +19,7 @@ ORACLE_SQL: dict[str, str] = {
     "minimal_word_count": words.MINIMAL_WORD_COUNT_SQL,
     "word_count_by_file": words.WORD_COUNT_BY_FILE_SQL,
     "word_file_frequency": words.WORD_FILE_FREQUENCY_SQL,
+    "word_collocations": words.WORD_COLLOCATIONS_SQL,
     "top_words": words.TOP_WORDS_SQL,
     "top_words_per_file": words.TOP_WORDS_PER_FILE_SQL,
     "word_length_distribution": words.WORD_LENGTH_DISTRIBUTION_SQL,

@@ -107,6 +107,24 @@ def run_filtered_word_count(
     return WordCountRun(kept, output, metrics)
 
 
+def collocations(lines: DataFrame) -> DataFrame:
+    """How often each two words stand next to each other in a line, and by what factor (``lift``) that is above chance.
+
+    Pairs are counted before anything is joined, so a common word costs one
+    row for each word beside it, not one for each place where it stands.
+    """
+    found = words("value")
+    beside = F.arrays_zip(F.slice(found, 1, F.size(found) - 1), F.slice(found, 2, F.size(found)))
+    pairs = stored(lines.filter(F.size(found) > 1).select(F.inline(beside)).toDF("first_word", "second_word").groupBy(
+        "first_word", "second_word").agg(F.count(F.lit(1)).alias("count")), "neighbour_pairs")
+    first = pairs.groupBy("first_word").agg(F.sum("count").alias("first_count"))
+    second = pairs.groupBy("second_word").agg(F.sum("count").alias("second_count"))
+    total = F.lit(pairs.agg(F.sum("count")).first()[0]).cast("double")
+    return pairs.join(first, "first_word").join(second, "second_word").select(
+        "first_word", "second_word", "count", "first_count", "second_count",
+        (F.col("count") * total / (F.col("first_count").cast("double") * F.col("second_count"))).alias("lift"))
+
+
 def prefix_sort_upper(tokens: DataFrame, prefix: str = "b", column: str = "word") -> DataFrame:
     """Occurrences starting with ``prefix``, ordered by original text, upper-cased.
 
@@ -212,6 +230,10 @@ def word_file_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "word", tf.alias("tf"), idf.alias("idf"), (tf * idf).alias("tfidf"))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collocations(text_lines(spark, tables_dir, "value"))
+
+
 def word_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_file = count_words_by_file(text_lines(spark, tables_dir, "file_name", "value"))
     return per_file.groupBy("word").agg(
@@ -338,6 +360,18 @@ WHERE word <> '' GROUP BY word
 
 WORD_COUNT_BY_FILE_SQL = f"SELECT file_name, word, count(*)::BIGINT AS count FROM {_FILE_WORDS} GROUP BY file_name, word"
 
+WORD_COLLOCATIONS_SQL = r"""
+WITH pairs AS (
+  SELECT first_word, second_word, count(*)::BIGINT AS count
+  FROM (SELECT unnest(ws[:-2]) AS first_word, unnest(ws[2:]) AS second_word
+        FROM (SELECT regexp_extract_all(value, '\p{L}+') AS ws FROM text_lines) WHERE len(ws) > 1)
+  GROUP BY ALL)
+SELECT first_word, second_word, count, first_count, second_count,
+       count * (SELECT sum(count) FROM pairs)::DOUBLE / (first_count::DOUBLE * second_count) AS lift
+FROM (SELECT *, (sum(count) OVER (PARTITION BY first_word))::BIGINT AS first_count,
+             (sum(count) OVER (PARTITION BY second_word))::BIGINT AS second_count FROM pairs)
+"""
+
 WORD_FILE_FREQUENCY_SQL = (
     f"SELECT word, count(DISTINCT file_name)::BIGINT AS files, count(*)::BIGINT AS count "
     f"FROM {_FILE_WORDS} GROUP BY word"

@@ -12,6 +12,7 @@ TEXT_LINES = "text_lines"
 TICK_LINES = "tick_lines"
 LANDED_FILES = "landed_files"
 CANDLE_DOCS = "candle_docs"
+MIXED_TEXTS = "mixed_texts"
 
 
 def table_path(tables_dir: str, name: str) -> str:
