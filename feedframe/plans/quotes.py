@@ -56,7 +56,7 @@ def best_quotes_over_time(quotes: DataFrame, rows_at_once: int = 20_000) -> Data
     An exchange's quote stands until its next one for the pair. Each pair's
     time is cut at whole minutes into blocks of about ``rows_at_once`` quotes, and every
     block starts with the quotes that stand when it begins. So a task holds one block and one quote
-    for each exchange, however busy the pair is.
+    for each exchange, however busy the pair is. Repeated quotes change nothing.
     """
     sound = quotes.filter((F.col("ask") > 0) & (F.col("bid") <= F.col("ask")))
     minute = F.floor(F.col("quote_ms") / MINUTE_MS)
@@ -142,7 +142,7 @@ def write_quote_candles(quotes: DataFrame, path: str) -> None:
 
 
 def best_quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return best_quotes_over_time(quotes_once(tick_lines(spark, tables_dir, "line_id", "value")))
+    return best_quotes_over_time(clean_quotes(tick_lines(spark, tables_dir, "value")).filter(F.col("reason").isNull()))
 
 
 def quote_candle_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def best_quotes(rows):
 
 @pytest.mark.parametrize("rows_at_once", [40, 20_000])
 def test_best_quotes_over_time(spark, odd, quote_rows, rows_at_once):
-    found = quotes.best_quotes_over_time(quotes.quotes_once(ticks.tick_lines(spark, odd, "line_id", "value")), rows_at_once).collect()
+    lines = ticks.clean_quotes(ticks.tick_lines(spark, odd, "value")).filter("reason is null")
+    found = quotes.best_quotes_over_time(lines, rows_at_once).collect()
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == best_quotes(quote_rows)
 
 
