@@ -27,7 +27,7 @@ def contradictory(spark, scratch):
     """A folder of made-up documents whose candles contradict themselves and each other, and the documents."""
     def candle(i):
         prices = {k: str(i * step % 3) for k, step in zip("ohlc", (1, 2, 4, 5))}
-        return {"time": f"2026-03-02T00:0{i % 4}:00Z", "complete": i % 5 > 0, "volume": i % 2, SIDES[i % 3]: prices}
+        return {"time": f"2026-03-02T00:0{i % 4}:00Z", "complete": i % 5 > 0, "volume": i % 7, SIDES[i % 3]: prices}
 
     found = {n: {"instrument": "X", "candles": [candle(n + i) for i in range(n % 4)]} for n in range(40)}
     table = [(n, 1, n + 1, json.dumps(d)) for n, d in found.items()]
