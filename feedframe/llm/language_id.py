@@ -22,7 +22,7 @@ from feedframe.llm.words import LETTERS, Words, find_words, prefix_sums, span_id
 
 #: Consecutive words of a text that are labelled together.
 CHAIN = 64
-#: Training texts taken for each language, and the size up to which a text may serve.
+#: Training texts taken for each language, and the size up to which a text serves whole; of a longer one a stretch does.
 TEXTS_PER_LANGUAGE = 250
 TEXT_BYTES = 20_000
 STEPS = 25
@@ -133,14 +133,21 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
 
 
 def training_texts(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """About ``per_language`` texts of each language (fewer if it has fewer), spread evenly over the documents."""
-    known = docs.where(F.col("lang").isNotNull() & F.octet_length("text").between(1, TEXT_BYTES))
+    """About ``per_language`` texts of each language (fewer if it has fewer), spread evenly over the documents.
+
+    Of a text over ``TEXT_BYTES`` a stretch of no more bytes is taken, from a place that its content fixes.
+    """
+    length = TEXT_BYTES // 4
+    start = F.pmod(F.xxhash64("text"), F.char_length("text")).cast("int") + 1
+    stretch = F.substring("text", F.least(start, F.greatest(F.char_length("text") - length + 1, F.lit(1))), F.lit(length))
+    known = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n")).collect()
     if not sizes:
         return known.select("text", "lang").limit(0)
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, per_language / r["n"]))])
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
-    return known.where(place < F.element_at(share, F.col("lang"))).select("text", "lang")
+    return known.where(place < F.element_at(share, F.col("lang"))).select(
+        F.when(F.octet_length("text") > TEXT_BYTES, stretch).otherwise(F.col("text")).alias("text"), "lang")
 
 
 def _predictor(held):
