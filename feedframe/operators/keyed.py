@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedframe.session import stored
+
 
 def count_per_element(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     """Occurrences of each distinct value of ``column``."""
@@ -69,6 +71,33 @@ def group_values(df: DataFrame, key: str, value: str, name: str = "values") -> D
     return collected.select(key, expanded.alias(name))
 
 
+def group_values_in_pieces(df: DataFrame, key: str, value: str, size: int, name: str = "values") -> DataFrame:
+    """Each key's values in ascending order, duplicates kept, as lists of at most ``size``.
+
+    Pieces are numbered from 0 and all but a key's last are full, so one after the other
+    they are the key's whole list. A key of any size is shared out among tasks: its
+    distinct values are cut into ranges, and only the ranges' totals are added up by key.
+    Null values are left out.
+    """
+    if size < 1:
+        raise ValueError("a piece holds at least one value")
+    runs = value_histogram(df.select(F.col(key).alias("k"), F.col(value).alias("v")).where("v IS NOT NULL"), "k", "v")
+    placed = stored(runs.repartitionByRange("k", "v").withColumn("range", F.spark_partition_id()), "value_runs")
+    earlier = Window.partitionBy("k").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = placed.groupBy("k", "range").agg(F.sum("n").alias("held")).select(
+        F.col("k").alias("k2"), F.col("range").alias("range2"), F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("shift"))
+    within = Window.partitionBy("k", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("local", F.coalesce(F.sum("n").over(within), F.lit(0)))
+    start = F.col("shift") + F.col("local")
+    runs = local.join(shifts, (F.col("range") == F.col("range2")) & F.col("k").eqNullSafe(F.col("k2"))).select(
+        "k", "v", start.alias("start"), (start + F.col("n")).alias("end"))
+    cut = runs.withColumn("piece", F.explode(F.sequence(F.expr(f"start div {size}"), F.expr(f"(end - 1) div {size}"))))
+    times = F.least("end", (F.col("piece") + 1) * size) - F.greatest("start", F.col("piece") * size)
+    pieces = cut.groupBy("k", "piece").agg(F.sort_array(F.collect_list(F.struct("v", times.cast("int").alias("times")))).alias("runs"))
+    values = F.flatten(F.transform("runs", lambda r: F.array_repeat(r["v"], r["times"])))
+    return pieces.select(F.col("k").alias(key), "piece", values.alias(name))
+
+
 def sum_grouped_values(df: DataFrame, key: str, values: str, name: str = "total") -> DataFrame:
     """Add up each collected list from zero as a 64-bit integer."""
     total = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc + x.cast("bigint"))

@@ -228,6 +228,11 @@ def candle_versions(flat: DataFrame) -> DataFrame:
         F.max(F.struct(place.alias("place"), F.struct("volume", "complete", *PRICE_KEYS).alias("row"))).alias("version"))
 
 
+def best_versions(versions: DataFrame) -> DataFrame:
+    """The best of several versions that arrived at the same time."""
+    return versions.groupBy(*BOOK_KEY, "arrival_time").agg(F.max("version").alias("version"))
+
+
 def book_history(versions: DataFrame) -> DataFrame:
     """Every state of each candle in the book with the period ``valid_from`` to ``valid_to`` in which it held.
 
@@ -235,7 +240,7 @@ def book_history(versions: DataFrame) -> DataFrame:
     version read late takes its place in the past. Arrivals that change nothing
     start no period; the current state has no ``valid_to``.
     """
-    by_arrival = versions.groupBy(*BOOK_KEY, "arrival_time").agg(F.max("version").alias("version"))
+    by_arrival = best_versions(versions)
     w = Window.partitionBy(*BOOK_KEY).orderBy("arrival_time")
     held = by_arrival.select(*BOOK_KEY, "arrival_time", F.max("version").over(w)["row"].alias("row"))
     changed = held.withColumn("before", F.lag("row").over(w)).filter(~F.col("row").eqNullSafe(F.col("before")))

@@ -35,6 +35,7 @@ ORACLE_SQL: dict[str, str] = {
     "tick_bucket_split": ticks.TICK_BUCKET_SPLIT_SQL,
     "tick_union_self": ticks.TICK_UNION_SELF_SQL,
     "exchange_price_lists": ticks.EXCHANGE_PRICE_LISTS_SQL,
+    "exchange_price_list_pieces": ticks.EXCHANGE_PRICE_LIST_PIECES_SQL,
     "exchange_price_stats": ticks.EXCHANGE_PRICE_STATS_SQL,
     "tick_pair_exchange_counts": ticks.TICK_PAIR_EXCHANGE_COUNTS_SQL,
     "tick_spread_stats": ticks.TICK_SPREAD_STATS_SQL,

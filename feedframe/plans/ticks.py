@@ -33,6 +33,7 @@ from feedframe.functions.ticks import (
 from feedframe.operators.keyed import (
     combine_per_key,
     group_values,
+    group_values_in_pieces,
     route,
     sum_per_key,
     union_all,
@@ -219,20 +220,37 @@ def total_lines(totals: DataFrame) -> DataFrame:
     return totals.select(F.concat(F.col("exchange"), F.col("total").cast("string")).alias("value"))
 
 
+def totals_once(lines: DataFrame, window_seconds: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Quotes and price totals per exchange, and the invalid lines with their reason, from a single reading.
+
+    Valid lines are summed by exchange, and an invalid line is a group of its own in the
+    same aggregate. With ``window_seconds``, totals are also divided by window of quote
+    time, given as the second at which it starts; valid lines without a quote time then count nowhere.
+    """
+    invalid = F.col("reason").isNotNull()
+    window = F.lit(0)
+    if window_seconds:
+        ms = quote_ms(field(fields(F.col("value")), 2))
+        window = F.when(~invalid, F.floor(ms / (window_seconds * 1000)) * window_seconds)
+    groups = stored(with_tick_reading(lines).groupBy(
+        F.when(~invalid, F.col("exchange")).alias("exchange"), window.cast("bigint").alias("window"), "reason",
+        F.when(invalid, F.struct(*lines.columns)).alias("line"),
+    ).agg(F.count(F.lit(1)).alias("quotes"), F.sum(F.col("price").cast("bigint")).alias("total")), "exchange_totals")
+    again = F.explode(F.sequence(F.lit(1), F.col("quotes")))
+    totals = groups.filter(~invalid & F.col("window").isNotNull()).select(
+        "exchange", *["window"] * bool(window_seconds), "quotes", "total")
+    return totals, groups.filter(invalid).select("line.*", "reason", again).drop("col")
+
+
 def run_exchange_totals(lines: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Per-exchange totals written as text lines; invalid lines set aside.
 
     Invalid lines go to ``quarantine`` (Parquet, as they came and with their
-    reason) instead of stopping the job. One aggregate over one scan yields both: valid
-    lines are summed by exchange, and an invalid line is a group of its own.
+    reason) instead of stopping the job.
     """
-    invalid = F.col("reason").isNotNull()
-    groups = stored(with_tick_reading(lines).groupBy(
-        F.when(~invalid, F.col("exchange")).alias("exchange"), "reason", F.when(invalid, F.struct(*lines.columns)).alias("line"),
-    ).agg(F.sum(F.col("price").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")), "exchange_totals")
-    again = F.explode(F.sequence(F.lit(1), F.col("n")))
-    groups.filter(invalid).select("line.*", "reason", again).drop("col").write.mode("overwrite").parquet(quarantine)
-    totals = groups.filter(~invalid).select("exchange", "total")
+    found, invalid = totals_once(lines)
+    invalid.write.mode("overwrite").parquet(quarantine)
+    totals = found.select("exchange", "total")
     write_lines(total_lines(totals), output)
     return totals
 
@@ -368,6 +386,12 @@ def exchange_price_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_values(parsed, "exchange", "price", "prices")
 
 
+def exchange_price_list_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exchange's sorted price list in numbered pieces of 10,000 prices, for lists of any length."""
+    parsed = parse_ticks(tick_lines(spark, tables_dir, "line_id", "value"))
+    return group_values_in_pieces(parsed, "exchange", "price", 10_000, "prices")
+
+
 def exchange_price_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each exchange quoted each price: its price list as rows, for lists too long for one row."""
     return value_histogram(parse_ticks(tick_lines(spark, tables_dir, "line_id", "value")), "exchange", "price")
@@ -542,6 +566,12 @@ TICK_UNION_SELF_SQL = f"SELECT * FROM ({TICK_PARSE_SQL}) UNION ALL SELECT * FROM
 
 EXCHANGE_PRICE_LISTS_SQL = f"SELECT exchange, list_sort(list(price)) AS prices FROM ({TICK_PARSE_SQL}) GROUP BY exchange"
 
+EXCHANGE_PRICE_LIST_PIECES_SQL = f"""
+SELECT exchange, (place - 1) // 10000 AS piece, list(price ORDER BY price) AS prices
+FROM (SELECT exchange, price, row_number() OVER (PARTITION BY exchange ORDER BY price) AS place FROM ({TICK_PARSE_SQL}))
+GROUP BY ALL
+"""
+
 _USABLE = f"""
 (SELECT line_id, {_FIELDS}[1] AS pair, {_FIELDS}[2] AS exchange,
         TRY_CAST({_FIELDS}[3] AS BIGINT) AS quote_ms,

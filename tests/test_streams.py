@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedframe.plans import words as W
 from feedframe.plans.candles import book_history
+from feedframe.streaming.batch_log import BatchLog
 from feedframe.streaming.jobs import (
     TEXT_LINES_SCHEMA, TICK_LINES_SCHEMA, read_tick_sessions, read_watched_quotes, start_candle_stream, start_line_watch,
     start_quote_watch, start_tick_sessions, start_word_count, table_stream)
@@ -37,6 +38,31 @@ def test_word_count_stream_resumes_without_recounting(spark, sf001, scratch):
     assert got == want
 
 
+def test_a_reader_opens_few_files_after_many_batches(spark, scratch):
+    def sums(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    log = BatchLog(spark, f"{scratch}/log", sums, width=3)
+    opened = []
+    for batch in range(29):
+        rows = spark.range(2).select(F.col("id").alias("k"), F.lit(batch).cast("long").alias("n")).coalesce(1)
+        log.write(rows, batch)
+        if batch in (8, 20):  # the job died before it noted the batch as done, and runs it again
+            log.write(rows, batch)
+        opened.append(len(log.segments()))
+    assert max(opened) == 6 and opened[26] == 1
+    assert {r.k: r.n for r in log.read().collect()} == {0: sum(range(29)), 1: sum(range(29))}
+
+
+def test_a_segment_that_was_never_finished_is_passed_over(spark, scratch):
+    log = BatchLog(spark, f"{scratch}/log", lambda rows: rows.distinct(), width=2)
+    for batch in (0, 1, 2, 4, 5):  # batch 3 wrote nothing
+        log.write(spark.range(batch, batch + 1).coalesce(1), batch)
+    folded = next(name for name in log.segments() if "level1-0-" in name)
+    os.rename(f"{folded}/_SUCCESS", f"{folded}/_unfinished")
+    assert sorted(r.id for r in log.read().collect()) == [0, 1, 2, 4, 5]
+
+
 def test_idle_stop_ends_a_quiet_stream(spark, scratch):
     os.makedirs(f"{scratch}/in")
     spark.createDataFrame([(1, "f", 1, "a b")], TEXT_LINES_SCHEMA).write.parquet(f"{scratch}/in/p0")

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedframe.functions.text import shortest_decimal
-from feedframe.operators.keyed import group_values, partition_split, sum_grouped_values, sum_per_key, union_all
+from feedframe.operators.keyed import group_values, group_values_in_pieces, partition_split, sum_grouped_values, sum_per_key, union_all
 from feedframe.operators.metrics import line_metrics, match_metrics
 from feedframe.operators.ranking import exclusive_running_sum, top_k
 from feedframe.plans import ticks as T
@@ -112,6 +112,17 @@ def test_split_union_and_lists(spark):
     assert {r.exchange: r.total for r in sums.collect()} == {"a": 7, "b": 2}
 
 
+def test_a_hot_key_is_listed_in_pieces(spark):
+    held = {"hot": [i * 37 % 101 for i in range(3000)] + [7] * 950, "small": [2, 1], None: [5, 5]}
+    rows = [(k, v) for k, values in held.items() for v in [*values, None]]
+    pieces = group_values_in_pieces(spark.createDataFrame(rows, "k string, v int"), "k", "v", 100).collect()
+    for k, values in held.items():
+        own = sorted((r.piece, r["values"]) for r in pieces if r.k == k)
+        assert [piece for piece, _ in own] == list(range(-(-len(values) // 100)))
+        assert all(len(part) == 100 for _, part in own[:-1])
+        assert [v for _, part in own for v in part] == sorted(values)
+
+
 def test_sessions_and_late_lines(spark):
     # 300000 bridges the first gap; a gap of exactly five minutes starts a session.
     ms = [0, 60_000, 400_000, 400_500, 1_000_000, 1_300_000]
