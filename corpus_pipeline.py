@@ -34,8 +34,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences that hold the documents."""
-    return packing.pack_documents(docs)
+    """Training sequences that hold the documents, with their cleaned texts."""
+    return packing.pack_documents(docs, texts=True)
 
 
 STAGES = [

@@ -57,6 +57,19 @@ def test_every_token_is_packed_once(spark):
     assert packing.pack_documents(no_documents(spark)).count() == 0
 
 
+def test_packed_texts_are_the_documents(spark):
+    odd = [(900, " \n" + "ä  b\t\n" * 64, None, None, 0), (901, "w " * 63, None, None, 0), (902, "w " * 127 + "w", None, None, 0)]
+    docs = documents(spark).union(spark.createDataFrame(odd, documents(spark).schema))
+    got = packing.pack_documents(docs, (32, 64), texts=True).collect()
+    texts = {}
+    pieces = [(*p, text) for r in got for p, text in zip(r.pieces, r.texts, strict=True)]
+    for doc_id, _, n_tokens, text in sorted(pieces):
+        texts.setdefault(doc_id, []).append(text)
+        assert len(words(text)) in (n_tokens, n_tokens - 1)
+    assert {k: "".join(v) for k, v in texts.items()} == {r.doc_id: r.text or "" for r in docs.collect()}
+    assert packing.pack_documents(no_documents(spark), texts=True).count() == 0
+
+
 def test_packing_fills_sequences():
     rng = random.Random(6)
     lengths = [min(4096, int(rng.lognormvariate(5.5, 1.2)) + 1) for _ in range(3000)]
