@@ -3,6 +3,7 @@
 import glob
 import os
 import threading
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -73,6 +74,30 @@ def test_idle_stop_ends_a_quiet_stream(spark, scratch):
     assert {r.word: r["count"] for r in read_published(spark, f"{scratch}/out", ["word"]).collect()} == {"a": 1, "b": 1}
 
 
+def test_idle_stop_does_not_wait_for_a_pause_between_looks():
+    class Looking:
+        """A stream on a large folder: each look for new files lasts until the next is due."""
+
+        isActive, status = True, {"isTriggerActive": True, "isDataAvailable": False}
+        lastProgress = {"sources": [{"endOffset": {"logOffset": 0}}]}
+        looks = 0
+
+        def awaitTermination(self, timeout):
+            self.looks += 1
+            assert self.looks < 100
+            time.sleep(timeout)
+
+        def stop(self):
+            self.isActive = False
+
+        def exception(self):
+            return None
+
+    query = Looking()
+    run_until_idle(query, idle_timeout=0.1, poll=0.01)
+    assert not query.isActive
+
+
 def test_windowed_writer_keeps_one_file_per_window(spark, scratch):
     out, stage = f"{scratch}/out", f"{scratch}/stage"
     write = windowed_writer(out, stage)
