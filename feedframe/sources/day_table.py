@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedframe.session import tasks_for
+
 
 class DayTable:
     """Rows of ``schema`` in the folder ``path``, each in the day that its column ``day`` names.
@@ -75,13 +77,16 @@ class DayTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _parts(self, rows: DataFrame) -> Column:
-        """Into how many parts to cut a row's day: as many as its share of the session's shuffle partitions."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+    def _divided(self, rows: DataFrame) -> DataFrame:
+        """``rows`` divided by day and ``_part``. A day has as many parts as its share of the tasks that the rows need."""
         sizes = {str(r.day): r["count"] for r in rows.groupBy("day").count().collect()}
+        tasks = tasks_for(self.spark, sum(sizes.values()))
         parts = {day: -(-tasks * n // sum(sizes.values())) for day, n in sizes.items()}
         large = [F.lit(x) for day, n in parts.items() if n > 1 for x in (day, n)]  # no more days than there are tasks
-        return F.coalesce(F.create_map(*large)[F.col("day").cast("string")], F.lit(1)) if large else F.lit(1)
+        of_day = F.coalesce(F.create_map(*large)[F.col("day").cast("string")], F.lit(1)) if large else F.lit(1)
+        parted = rows.select("*", F.pmod(F.xxhash64(*self.key), of_day).alias("_part"))
+        more = tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return parted.repartition(*[tasks] * more, "day", "_part")
 
     def update(self, rows: DataFrame, merge: Callable[[DataFrame, list[str]], DataFrame]) -> int:
         """Add ``rows`` and return the number of the version that has them.
@@ -96,8 +101,7 @@ class DayTable:
         while True:
             held = {day: days.get(day) for day in touched}
             both = self._read([folder for folder in held.values() if folder]).unionByName(rows.select(*self.schema.names))
-            part = F.pmod(F.xxhash64(*self.key), self._parts(both)).alias("_part")
-            merged = merge(both.select("*", part).repartition("day", "_part"), ["day", "_part"])
+            merged = merge(self._divided(both), ["day", "_part"])
             data = f"data/{uuid.uuid4().hex}"
             if touched:
                 # The day is also kept as a column, so that a day's files are whole without their folder's name.

@@ -5,6 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from feedframe import session
 from feedframe.functions.text import shortest_decimal
 from feedframe.operators.keyed import group_values, group_values_in_pieces, partition_split, sum_grouped_values, sum_per_key, union_all
 from feedframe.operators.metrics import line_metrics, match_metrics
@@ -228,6 +229,20 @@ def test_an_update_that_another_overtakes_starts_from_its_result(spark, tmp_path
     assert sorted(r.v for r in table.read().collect()) == [1, 2, 11, 12, 21]
 
 
+def test_a_large_day_is_divided_over_more_tasks_than_the_session_has(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    table = DayTable(spark, f"{tmp_path}/table", "v bigint, day date", ["v"])
+    held = []
+
+    def merge(both, within):
+        held.extend(r["count"] for r in both.groupBy(F.spark_partition_id()).count().collect())
+        return both
+
+    table.update(spark.range(5000).selectExpr("id AS v", "date'2026-03-02' AS day"), merge)
+    assert sum(held) == 5000 and max(held) < 5000 / 8  # the session has 8 shuffle partitions
+    assert table.read().agg(F.sum("v")).first()[0] == sum(range(5000))
+
+
 def test_doubles_print_as_the_shortest_decimal(spark):
     texts = ["2.0E23", "1.0E23", "0.1", "100.0", "1.0E7", "1.0E-4", "0.001", "107.492", "0.30000000000000004", "-1234567.1234567892",
              "1.7976931348623157E308", "NaN", "Infinity", "0.0", "-0.0"]
