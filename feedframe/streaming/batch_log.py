@@ -18,6 +18,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedframe.session import is_complete
+
 WIDTH = 10
 
 
@@ -36,8 +38,7 @@ class BatchLog:
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
 
     def _complete(self, name: str) -> bool:
-        mark = self._hadoop.Path(f"{self.path}/{name}/_SUCCESS")
-        return mark.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+        return is_complete(self.spark, f"{self.path}/{name}")
 
     def _segments(self) -> dict[tuple[int, int], list[str]]:
         """Folder names by level and number; a segment has several if its batch was replayed."""
