@@ -98,6 +98,37 @@ def test_idle_stop_does_not_wait_for_a_pause_between_looks():
     assert not query.isActive
 
 
+def test_idle_stop_waits_for_the_first_look():
+    class Starting:
+        """A stream that takes longer than the idle time to begin, and then finds files."""
+
+        isActive, stopped_at, polls = True, None, 0
+
+        @property
+        def status(self):
+            starting = self.polls < 30
+            return {"message": "Initializing sources" if starting else "Waiting for data to arrive",
+                    "isTriggerActive": False, "isDataAvailable": False}
+
+        @property
+        def lastProgress(self):
+            return {"sources": [{"endOffset": {"logOffset": 0}}]} if self.polls > 30 else None
+
+        def awaitTermination(self, timeout):
+            self.polls += 1
+            time.sleep(timeout)
+
+        def stop(self):
+            self.isActive, self.stopped_at = False, self.polls
+
+        def exception(self):
+            return None
+
+    query = Starting()
+    run_until_idle(query, idle_timeout=0.1, poll=0.01)
+    assert query.stopped_at > 31
+
+
 def test_windowed_writer_keeps_one_file_per_window(spark, scratch):
     out, stage = f"{scratch}/out", f"{scratch}/stage"
     write = windowed_writer(out, stage)
@@ -114,6 +145,39 @@ def test_windowed_writer_keeps_one_file_per_window(spark, scratch):
     assert ends == {30.0}
 
 
+def test_a_batch_notes_its_lines_in_few_files_however_many_windows_it_has(spark, scratch):
+    out, stage = f"{scratch}/out", f"{scratch}/stage"
+    lines = spark.range(0, 300).selectExpr("id * 30 AS window", "CAST(id AS string) AS value").coalesce(2)
+    windowed_writer(out, stage)(lines, 0)
+    assert len(glob.glob(f"{out}/window=*/part-*")) == 300
+    assert len(glob.glob(f"{stage}/**/*.parquet", recursive=True)) < 30
+
+
+def test_a_batch_that_died_while_it_wrote_its_windows_loses_and_repeats_nothing(spark, scratch):
+    out, stage = f"{scratch}/out", f"{scratch}/stage"
+    write = windowed_writer(out, stage)
+    write(spark.createDataFrame([(30, "a"), (60, "b")], "window bigint, value string"), 0)
+    second = spark.createDataFrame([(30, "c"), (60, "d"), (90, "e")], "window bigint, value string")
+    write(second, 1)
+    # As if the job had died before it wrote the window at 60, which still holds what it held before.
+    spark.createDataFrame([("b", 60)], "value string, window int").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("window").text(out)
+    write(second, 1)
+    got = sorted((r.window_start.timestamp(), r.line) for r in read_windowed(spark, out).collect())
+    assert got == [(30.0, "a"), (30.0, "c"), (60.0, "b"), (60.0, "d"), (90.0, "e")]
+
+
+def test_small_files_are_read_in_batches_by_their_size(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i in range(12):
+        with open(f"{scratch}/in/{i}.txt", "w") as f:
+            f.write("x" * 99 + "\n")
+    run_to_end(start_line_watch(
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/checkpoint", available_now=True, bytes_per_batch=600))
+    batches = spark.read.parquet(f"{scratch}/out").groupBy("batch").count().collect()
+    assert [r["count"] for r in batches] == [6, 6]
+
+
 def test_stream_totals_match_batch(spark, sf001):
     from feedframe.plans import streams, ticks
 
