@@ -86,7 +86,8 @@ class DayTable:
         of_day = F.coalesce(F.create_map(*large)[F.col("day").cast("string")], F.lit(1)) if large else F.lit(1)
         parted = rows.select("*", F.pmod(F.xxhash64(*self.key), of_day).alias("_part"))
         more = tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return parted.repartition(*[tasks] * more, "day", "_part")
+        # Dealt by hash, several of many parts would meet in one task.
+        return parted.repartitionByRange(tasks, "day", "_part") if more else parted.repartition("day", "_part")
 
     def update(self, rows: DataFrame, merge: Callable[[DataFrame, list[str]], DataFrame]) -> int:
         """Add ``rows`` and return the number of the version that has them.

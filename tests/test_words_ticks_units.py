@@ -243,6 +243,22 @@ def test_a_large_day_is_divided_over_more_tasks_than_the_session_has(spark, tmp_
     assert table.read().agg(F.sum("v")).first()[0] == sum(range(5000))
 
 
+def test_no_task_gets_many_parts_of_large_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    table = DayTable(spark, f"{tmp_path}/table", "v bigint, day date", ["v"])
+    held, shuffles = [], []
+
+    def merge(both, within):
+        held.extend(r["count"] for r in both.groupBy(F.spark_partition_id()).count().collect())
+        once = both.groupBy(*within, "v").agg(F.count(F.lit(1)).alias("n"))
+        shuffles.append(once._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return once
+
+    table.update(spark.range(20000).selectExpr("id AS v", "date_add(date'2026-03-02', CAST(id % 4 AS int)) AS day"), merge)
+    assert sum(held) == 20000 and max(held) < 350
+    assert shuffles == [1]  # the grouping needs no further shuffle
+
+
 def test_doubles_print_as_the_shortest_decimal(spark):
     texts = ["2.0E23", "1.0E23", "0.1", "100.0", "1.0E7", "1.0E-4", "0.001", "107.492", "0.30000000000000004", "-1234567.1234567892",
              "1.7976931348623157E308", "NaN", "Infinity", "0.0", "-0.0"]
