@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from feedframe import session
 from feedframe.plans import words as W
 from feedframe.plans.candles import book_history
 from feedframe.streaming.batch_log import BatchLog
@@ -277,3 +278,14 @@ def test_watched_quotes_add_up_over_restarts(spark, scratch):
     assert run("a.csv", "pair\nA/B,x,1000,2,1\n") == [("q+1/a.csv", 2, 2.0, 2), ("q+1/b b.csv", 1, 1.5, 2)]
     bad = sorted((r.file_name, r.line_no, r.value, r.reason) for r in spark.read.parquet(f"{scratch}/bad").collect())
     assert bad == [("q+1/a.csv", 1, "pair", "too_few_fields"), ("q+1/b b.csv", 2, "", "too_few_fields")]
+
+
+def test_large_quote_tables_are_combined_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    folder = os.path.join(scratch, "in")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "day.csv"), "w") as f:
+        f.writelines(f"btcusd,somewhere,{1_700_000_000_000 + i},1.5,1.4\n" for i in range(2_000))
+    watch(start_quote_watch, spark, folder, f"{scratch}/quotes", f"{scratch}/checkpoint", f"{scratch}/bad", poll=1, idle_timeout=1)
+    quotes = read_watched_quotes(spark, f"{scratch}/quotes")
+    assert quotes.rdd.getNumPartitions() == 20 and quotes.count() == 2_000
