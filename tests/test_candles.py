@@ -290,3 +290,13 @@ def test_return_correlation_of_shared_periods(spark):
     got = {(r.instrument_a, r.instrument_b): (r.n, r["corr"] and round(r["corr"], 9)) for r in return_correlations(returns).collect()}
     assert got == {("A", "B"): (4, 1.0), ("A", "C"): (3, -1.0), ("B", "C"): (3, -1.0), ("A", "D"): (4, None), ("B", "D"): (4, None),
                    ("C", "D"): (3, None)}
+
+
+def test_the_checks_of_a_line_are_built_once(spark, monkeypatch):
+    from feedframe.functions import candles as functions
+    from feedframe.plans.candles import validate
+
+    docs = spark.createDataFrame([('{"granularity": "S5"}',), ('{"granularity": "S6"}',)], "value string")
+    validate(docs)
+    monkeypatch.setattr(functions, "_detailed_code", None)
+    assert {r.value: r.error for r in validate(docs).collect()} == {'{"granularity": "S5"}': None, '{"granularity": "S6"}': "bad_granularity"}
