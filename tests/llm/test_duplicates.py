@@ -7,7 +7,7 @@ from made_corpus import SCHEMA, documents, no_documents, rows, sentence, words
 
 from feedframe.llm import near_dedup, repeated_passages
 from feedframe.llm.components import components
-from feedframe.llm.suffix_order import order_suffixes
+from feedframe.llm.suffix_order import SHALLOW, BlindTrie, order_suffixes
 
 
 def groups_of(pairs, nodes):
@@ -76,6 +76,15 @@ def test_suffixes_are_in_order(letters):
     assert rank.tolist() == [sorted(set(strings)).index(s) for s in strings]
 
 
+def test_only_suffixes_that_agree_for_long_go_into_tries(monkeypatch):
+    rng = np.random.default_rng(5)
+    text = np.concatenate((rng.integers(0, 256, 5000), np.full(150, 7), rng.integers(0, 256, 200))).astype(np.uint8)
+    tried, add = [], BlindTrie.add
+    monkeypatch.setattr(BlindTrie, "add", lambda trie, string, member: (tried.append(member), add(trie, string, member)))
+    order_suffixes(text, np.arange(len(text) - 99), 100)
+    assert sorted(tried) == list(range(5000, 5150 - SHALLOW + 1))
+
+
 def test_repeated_passages_equal_all_strings(spark):
     data = {doc_id: (text or "").encode() for doc_id, text, *_ in rows()}
     count = Counter(t[i : i + 400] for t in data.values() for i in range(len(t) - 399))
