@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -77,9 +78,8 @@ class DayTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
-    def _divided(self, rows: DataFrame) -> DataFrame:
-        """``rows`` divided by day and ``_part``. A day has as many parts as its share of the tasks that the rows need."""
-        sizes = {str(r.day): r["count"] for r in rows.groupBy("day").count().collect()}
+    def _divided(self, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """``rows`` divided by day and ``_part``. A day has as many parts as its share, by ``sizes``, of the tasks that the rows need."""
         tasks = tasks_for(self.spark, sum(sizes.values()))
         parts = {day: -(-tasks * n // sum(sizes.values())) for day, n in sizes.items()}
         large = [F.lit(x) for day, n in parts.items() if n > 1 for x in (day, n)]  # no more days than there are tasks
@@ -97,12 +97,16 @@ class DayTable:
         its second argument; a grouping that has these among its keys needs no
         further shuffle. ``rows`` are read more than once, so they should be stored.
         """
-        touched = {str(r.day) for r in rows.select("day").distinct().collect()}
+        added = _rows_by_day(rows)
+        touched = set(added)
         version, days = self.snapshot()
         while True:
             held = {day: days.get(day) for day in touched}
-            both = self._read([folder for folder in held.values() if folder]).unionByName(rows.select(*self.schema.names))
-            merged = merge(self._divided(both), ["day", "_part"])
+            folders = [folder for folder in held.values() if folder]
+            before = self._read(folders)
+            sizes = added + _rows_by_day(before) if folders else added
+            both = before.unionByName(rows.select(*self.schema.names))
+            merged = merge(self._divided(both, sizes), ["day", "_part"])
             data = f"data/{uuid.uuid4().hex}"
             if touched:
                 # The day is also kept as a column, so that a day's files are whole without their folder's name.
@@ -114,6 +118,10 @@ class DayTable:
                 version, days = self.snapshot()
 
 
+def _rows_by_day(rows: DataFrame) -> Counter[str]:
+    return Counter({str(r.day): r["count"] for r in rows.groupBy("day").count().collect()})
+
+
 def day_of_ms(milliseconds: str) -> Column:
     """The UTC date of an epoch time in milliseconds, whatever the session's time zone."""
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(milliseconds) / 86400000).cast("int"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedframe import session
 from feedframe.functions.text import shortest_decimal
+from feedframe.functions.ticks import finite_number, quote_ms
 from feedframe.operators.keyed import group_values, group_values_in_pieces, partition_split, sum_grouped_values, sum_per_key, union_all
 from feedframe.operators.metrics import line_metrics, match_metrics
 from feedframe.operators.ranking import exclusive_running_sum, top_k
@@ -190,6 +191,26 @@ def test_quote_table_has_each_quote_once(spark, tmp_path):
     assert sorted(r.reason for r in table.rejected().collect()) == ["bad_price", "bad_time", "too_few_fields"]
 
 
+def test_quotes_and_unusable_lines_are_read_from_files_of_their_own(spark):
+    # Made-up lines, some of them broken on purpose.
+    found = T.read_once(lines(spark, ["A/B,x,1000,1.5,1", "pair", None, "A/B,x,soon,1.5", "A/B,x,1000,1.5,1", "", "A/B,x,1,1e999"]))
+    assert [sorted(r.line_id for r in rows.collect()) for rows in found] == [[0, 4], [1, 2, 3, 5, 6]]
+    assert {(r.line_id, r.value, r.reason) for r in found[1].collect()} >= {(2, None, "bad_time"), (5, "", "too_few_fields")}
+    quotes, rejected = ({r[0] for r in rows.select(F.input_file_name()).collect()} for rows in found)
+    assert quotes and rejected and not quotes & rejected
+
+
+def test_a_number_is_trimmed_and_checked_once(spark):
+    texts = ["1.5", " \t1.5\r", "\x01-2e3\x1f", "1e999", "-1e999", "NaN", "Infinity", "1.5d", "0x1p3", "1 5", "", " ", None, "\u00a01", "1,5"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "i int, text string")
+    got = df.select("i", finite_number(F.col("text")).alias("n"))
+    assert {r.i: r.n for r in got.collect() if r.n is not None} == {0: 1.5, 1: 1.5, 2: -2000.0}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(") == 1 and plan.count("RLIKE") == 1
+    times = df.select(quote_ms(F.col("text")).alias("ms"))._jdf.queryExecution().optimizedPlan().toString()
+    assert times.count("RLIKE") == 1
+
+
 def test_quotes_of_one_day_add_up_over_runs(spark, tmp_path):
     start = 1772409600000
     every = lines(spark, [f"A/B,x,{start + i % 4},1.5,1" for i in range(12)] + ["A/B,x,soon,1.5", f"A/B,y,{start + 86400000},2,1"])
@@ -229,6 +250,21 @@ def test_an_update_that_another_overtakes_starts_from_its_result(spark, tmp_path
     assert sorted(r.v for r in table.read().collect()) == [1, 2, 11, 12, 21]
 
 
+def test_an_update_reads_its_rows_once_for_their_days_and_once_to_write_them(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def seen(day):
+        read.add(1)
+        return day
+
+    table = DayTable(spark, f"{tmp_path}/table", "v bigint, day date", ["v"])
+    rows = spark.range(10).selectExpr("id AS v", "date'2026-03-02' AS day").withColumn("day", seen.asNondeterministic()("day"))
+    for times in (1, 2):  # a day that is new, and one that the table has
+        table.update(rows, lambda both, within: both)
+        assert read.value == 20 * times and table.read().count() == 10 * times
+
+
 def test_a_large_day_is_divided_over_more_tasks_than_the_session_has(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     table = DayTable(spark, f"{tmp_path}/table", "v bigint, day date", ["v"])
