@@ -9,8 +9,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedframe import session
+from feedframe.plans import ticks
 from feedframe.plans import words as W
 from feedframe.plans.candles import book_history
+from feedframe.streaming import jobs
 from feedframe.streaming.batch_log import BatchLog
 from feedframe.streaming.jobs import (
     TEXT_LINES_SCHEMA, TICK_LINES_SCHEMA, read_tick_sessions, read_watched_quotes, start_candle_stream, start_line_watch,
@@ -280,6 +282,29 @@ def test_watched_quotes_add_up_over_restarts(spark, scratch):
     assert bad == [("q+1/a.csv", 1, "pair", "too_few_fields"), ("q+1/b b.csv", 2, "", "too_few_fields")]
 
 
+def test_the_quotes_of_a_batch_are_read_once(spark, scratch, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(line_no):
+        read.add(1)
+        return True
+
+    def watched(lines):
+        quotes, rejected = ticks.read_once(lines)
+        return quotes.filter(seen.asNondeterministic()("line_no")), rejected
+
+    monkeypatch.setattr(jobs, "read_once", watched)
+    os.mkdir(f"{scratch}/in")
+    for name, text, found in (("a", "A/B,x,1000,1.5,1\n\nA/B,x,1001,1.5,1\n", 2), ("b", "", 2), ("c", "\n", 2), ("d", "A/B,x,1000,1.5,1\nA/B,y,1,2\n", 4)):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(text)
+        run_to_end(start_quote_watch(
+            spark, f"{scratch}/in", f"{scratch}/quotes", f"{scratch}/checkpoint", f"{scratch}/bad", available_now=True))
+        assert read.value == found
+    assert sorted((r.quote_ms, r.copies) for r in read_watched_quotes(spark, f"{scratch}/quotes").collect()) == [(1, 1), (1000, 2), (1001, 1)]
+
+
 def test_large_quote_tables_are_combined_by_more_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     folder = os.path.join(scratch, "in")
