similar_text_files: multiply rare words only for files that share them

Symptom: CPU time of the task that compares files grew with the square of their number, and 1,287 files took it most of its time in Python.
Evidence: Every word was multiplied for all pairs of files as a matrix. Of 95,633 words in the large text table, half are in at most 4 files, so over 99 % of these products were of zeros.
Fix: Words in more than a tenth of the files are still multiplied as matrices; rarer ones add a product only for each pair of files that share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 480 s, shuffle 2.66 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 14596 -> 4278 s, shuffle 62.33 -> 62.32 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 136 -> 79 s, peak JVM execution memory of a task 681 -> 681 MB; with hot keys, at 1 GB of input CPU 786 -> 466 s, shuffle 2.19 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -16,24 +16,63 @@ BLOCK_WEIGHTS = 2_000_000
 BLOCK_FILES = 2_000
 WORDS_AT_ONCE = 2_048
 
+#: Words in more than this share of the files are multiplied as matrices, rarer ones only for pairs of files that share them.
+COMMON_SHARE = 0.1
+PAIRS_AT_ONCE = 500_000
+
+
+def _of_common_words(files: int, of: np.ndarray, word: np.ndarray, weight: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each file of ``first`` and each of ``second``, the sum of the products of their weights; ``word`` is in order."""
+    alike = np.zeros((len(first), len(second)))
+    for start in range(0, int(word.max(initial=-1)) + 1, WORDS_AT_ONCE):
+        lo, hi = np.searchsorted(word, (start, start + WORDS_AT_ONCE))
+        part = np.zeros((files, WORDS_AT_ONCE))
+        part[of[lo:hi], word[lo:hi] - start] = weight[lo:hi]
+        alike += part[first] @ part[second].T
+    return alike
+
+
+def _entries(of: np.ndarray, word: np.ndarray, weight: np.ndarray, chosen: np.ndarray, rare: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of the rare words' weights in the ``chosen`` files: the file's place among these, the word and the weight."""
+    place = np.full(int(of.max()) + 1, -1, dtype=np.int32)
+    place[chosen] = np.arange(len(chosen))
+    kept = rare[word] & (place[of] >= 0)
+    return place[of[kept]], word[kept], weight[kept]
+
+
+def _add_rare_words(alike: np.ndarray, rows: tuple[np.ndarray, ...], columns: tuple[np.ndarray, ...], words: int) -> None:
+    """Add the products of two files' weights for each pair of files that share a word, some hundred thousand pairs at a time."""
+    (row, row_word, row_weight), (column, column_word, column_weight) = rows, columns
+    row_from, column_from = (np.append(0, np.cumsum(np.bincount(w, minlength=words))) for w in (row_word, column_word))
+    pairs = np.cumsum(np.diff(row_from) * np.diff(column_from))
+    cuts = np.searchsorted(pairs, np.arange(0, pairs[-1], PAIRS_AT_ONCE), "right")
+    for start, end in zip(cuts, np.append(cuts[1:], words)):
+        some = slice(row_from[start], row_from[end])
+        begin = column_from[row_word[some]]
+        n = column_from[row_word[some] + 1] - begin
+        # Each row's weight meets the ``n`` columns that have its word, which follow each other from ``begin``.
+        partner = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+        cell = np.repeat(row[some].astype(np.int64) * alike.shape[1], n) + column[partner]
+        np.add.at(alike.reshape(-1), cell, np.repeat(row_weight[some], n) * column_weight[partner])
+
 
 def _rank_tile(k: int):
     def rank(tile: pd.DataFrame) -> pd.DataFrame:
         """The ``k`` most similar files of the tile's one block for each file of its other block."""
         tile = tile.sort_values("file_name", ignore_index=True)
         sizes = tile["words"].map(len).to_numpy()
-        of = np.repeat(np.arange(len(tile)), sizes)
-        word = np.unique(np.concatenate(tile["words"].to_list()), return_inverse=True)[1]
+        of = np.repeat(np.arange(len(tile), dtype=np.int32), sizes)
+        word = np.unique(np.concatenate(tile["words"].to_list()), return_inverse=True)[1].astype(np.int32)
         weight = np.concatenate(tile["weights"].to_list())
         order = np.argsort(word, kind="stable")
         of, word, weight = of[order], word[order], weight[order]
         first, second = (np.flatnonzero(tile["block"] == b) for b in (tile["low"].iloc[0], tile["high"].iloc[0]))
-        alike = np.zeros((len(first), len(second)))
-        for start in range(0, int(word[-1]) + 1, WORDS_AT_ONCE):
-            lo, hi = np.searchsorted(word, (start, start + WORDS_AT_ONCE))
-            part = np.zeros((len(tile), WORDS_AT_ONCE))
-            part[of[lo:hi], word[lo:hi] - start] = weight[lo:hi]
-            alike += part[first] @ part[second].T
+        common = np.bincount(word) > COMMON_SHARE * len(tile)
+        often = common[word]
+        number = np.cumsum(common, dtype=np.int32) - 1
+        alike = _of_common_words(len(tile), of[often], number[word[often]], weight[often], first, second)
+        rows, columns = (_entries(of, word, weight, chosen, ~common) for chosen in (first, second))
+        _add_rare_words(alike, rows, columns, len(common))
         alike = np.minimum(np.round(alike, 9), 1.0)
         names = tile["file_name"].to_numpy()
         found = []
@@ -54,9 +93,10 @@ def most_similar_files(weights: DataFrame, k: int = 10, block_weights: int = BLO
     """For each file the ``k`` others with the largest cosine of their word weights (``file_name, word, tfidf``).
 
     Files are put into blocks of about ``block_weights`` word weights. Each two blocks meet in
-    one task, which multiplies them as matrices and passes on only the ``k`` best of
-    every file. A word that most files share thus never makes a row for each pair of files. All pairs are compared, so the work
-    grows with the square of the number of files; a file's own words must fit into a task.
+    one task, which passes on only the ``k`` best of every file. It multiplies common words as
+    matrices, so that a word that most files share never makes a row for each pair of files, and rare
+    words only for the files that share them. All pairs are compared, so the work still grows with the
+    square of the number of files; a file's own words must fit into a task.
     """
     some = weights.filter(F.col("tfidf") > 0)
     row = F.struct(F.xxhash64("word").alias("id"), "tfidf")

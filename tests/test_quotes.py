@@ -3,6 +3,8 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +137,39 @@ def test_similar_files(spark, odd, block_weights):
         assert got[:3] == want[:3] and got[3] == pytest.approx(want[3], abs=2e-9)
 
 
+@pytest.mark.parametrize(("share", "pairs"), [(0.1, 500_000), (0.1, 50), (0.0, 50), (1.0, 50)])
+def test_only_common_words_are_multiplied_for_all_files(monkeypatch, share, pairs):
+    rng = np.random.default_rng(5)
+    texts = [np.unique(np.append(rng.integers(10, 990, 12), rng.choice(10, 6))) for _ in range(60)]  # ten words are common
+    texts[7] = texts[8] = np.array([999])  # like each other only
+    texts[9] = np.array([1000])  # like no other
+    sizes = [rng.uniform(0.1, 1, len(t)) for t in texts]
+    tile = pd.DataFrame({"file_name": [f"f{i:02}" for i in range(60)], "words": texts, "weights": [w / np.linalg.norm(w) for w in sizes]})
+    whole = np.zeros((60, 1001))
+    for row, words_of, weights in zip(whole, tile["words"], tile["weights"]):
+        row[words_of] = weights
+    alike = np.minimum(np.round(whole @ whole.T, 9), 1.0)
+    expected = {(f"f{i:02}", f"f{j:02}"): alike[i, j] for i in range(60) for j in sorted(
+        (j for j in range(60) if j != i and alike[i, j] > 0), key=lambda j: (-alike[i, j], j))[:10]}
+    multiplied = []
+
+    def matrices(files, of, word, *others):
+        multiplied.append(len(np.unique(word)))
+        return of_common_words(files, of, word, *others)
+
+    of_common_words = similar_files._of_common_words
+    monkeypatch.setattr(similar_files, "_of_common_words", matrices)
+    monkeypatch.setattr(similar_files, "COMMON_SHARE", share)
+    monkeypatch.setattr(similar_files, "PAIRS_AT_ONCE", pairs)
+    found = similar_files._rank_tile(10)(tile.assign(block=0, low=0, high=0))
+    assert {(r.file_name, r.other_file): r.similarity for r in found.itertuples()} == pytest.approx(expected, abs=2e-9)
+    assert multiplied == [{0.0: len(np.unique(np.concatenate(texts))), 0.1: 10, 1.0: 0}[share]]
+    # The same files as two blocks: each finds the best of the other block.
+    found = similar_files._rank_tile(60)(tile.assign(block=np.arange(60) % 2, low=0, high=1))
+    assert {(r.file_name, r.other_file): r.similarity for r in found.itertuples()} == pytest.approx(
+        {(f"f{i:02}", f"f{j:02}"): alike[i, j] for i in range(60) for j in range(60) if (i + j) % 2 and alike[i, j] > 0}, abs=2e-9)
+
+
 def test_language_spans(spark, odd):
     spans, labels = languages.document_language_spans(spark, odd).collect(), defaultdict(dict)
     for r in spans:
